@@ -154,16 +154,10 @@ def rejected_by(flags: DataFrame, check: str) -> DataFrame:
     return flags.where(F.col(check)).select(*KEY)
 
 
-def reject_reasons(measurements: DataFrame, params: QualityParams = QualityParams()) -> DataFrame:
-    """Measurements tagged with every rule they fail, comma-joined in rule order, else NULL."""
-    flags = rule_flags(measurements, params)
+def tag(flags: DataFrame) -> DataFrame:
+    """Flagged measurements as tagged ones: every failed rule, comma-joined in rule order."""
     failed = F.array_compact(
-        F.array(
-            *[
-                F.when(_any(checks), F.lit(rule))
-                for rule, checks in RULE_CHECKS.items()
-            ]
-        )
+        F.array(*[F.when(_any(checks), F.lit(rule)) for rule, checks in RULE_CHECKS.items()])
     )
     reasons = F.when(F.size(failed) > 0, F.concat_ws(",", failed))
     return flags.select(*MEASUREMENT_COLUMNS, reasons.alias("reject_reasons")).withColumn(
@@ -171,6 +165,11 @@ def reject_reasons(measurements: DataFrame, params: QualityParams = QualityParam
     )
 
 
+def reject_reasons(measurements: DataFrame, params: QualityParams = QualityParams()) -> DataFrame:
+    """Measurements tagged with every rule they fail, comma-joined in rule order, else NULL."""
+    return tag(rule_flags(measurements, params))
+
+
 def _any(checks: tuple[str, ...]) -> Column:
     out = F.lit(False)
     for c in checks:
