@@ -179,27 +179,38 @@ def fact_rows(offered: DataFrame, dim_sensor: DataFrame, dim_location: DataFrame
     )
 
 
-def fact_insert(rows: DataFrame, history: DataFrame) -> DataFrame:
-    """Facts whose measure id is new across all history, one per id from its first offer.
+def flag_new_facts(rows: DataFrame, history: DataFrame) -> DataFrame:
+    """Fact rows with ``is_new``: true on the first offer, in load order, of an id history lacks.
 
     History is only probed for the batch's ids: its id column is semi-joined to the batch's
-    distinct ids, then the batch is anti-joined to that small result.
+    distinct ids, and that small result is joined back to the batch. The first offer per id
+    is a window over the batch's ids, which are close to unique.
     """
     batch_ids = rows.select("measure_id").distinct()
     known = history.select("measure_id").join(batch_ids, "measure_id", "left_semi").distinct()
-    fresh = rows.join(known, "measure_id", "left_anti")
-    first = F.min_by(F.struct(*[c for c in FACT_COLUMNS if c != "measure_id"]), load_key())
-    return fresh.groupBy("measure_id").agg(first.alias("f")).select("measure_id", "f.*").select(*FACT_COLUMNS)
+    flagged = rows.join(known.select("measure_id", F.lit(True).alias("known")), "measure_id", "left")
+    fresh = F.col("known").isNull()
+    first = F.min(F.when(fresh, load_key())).over(Window.partitionBy("measure_id"))
+    return flagged.withColumn("is_new", fresh & (load_key() == first)).drop("known")
+
+
+def fact_insert(rows: DataFrame, history: DataFrame) -> DataFrame:
+    """Facts whose measure id is new across all history, one per id from its first offer."""
+    return new_facts(flag_new_facts(rows, history))
 
 
-def load_counts(rows: DataFrame, inserted: DataFrame, gate: DataFrame) -> DataFrame:
+def new_facts(flagged: DataFrame) -> DataFrame:
+    return flagged.where(F.col("is_new")).select(*FACT_COLUMNS)
+
+
+def load_counts(flagged: DataFrame, gate: DataFrame) -> DataFrame:
     """Per passed run: rows offered, inserted and ignored as already known."""
-    offered = rows.groupBy("run_id").agg(F.count(F.lit(1)).alias("n_offered"))
-    ins = inserted.groupBy("run_id").agg(F.count(F.lit(1)).alias("n_inserted"))
+    per_run = flagged.groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("n_offered"), F.count_if(F.col("is_new")).alias("n_inserted")
+    )
     passed = gate.where(F.col("passed")).select("run_id")
     return (
-        passed.join(offered, "run_id", "left")
-        .join(ins, "run_id", "left")
+        passed.join(per_run, "run_id", "left")
         .select(
             "run_id",
             F.coalesce("n_offered", F.lit(0)).cast("bigint").alias("n_offered"),

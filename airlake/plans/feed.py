@@ -67,7 +67,8 @@ class CheckedFeed:
 
     @cached_property
     def counts(self) -> DataFrame:
-        return quality.run_counts(self.tagged, self.runs)
+        """Per-run totals and per-rule rejects: small, and read by reports, gate and logs."""
+        return stage(self.spark, quality.run_counts(self.tagged, self.runs), "run_counts")
 
     @cached_property
     def report(self) -> DataFrame:
@@ -101,18 +102,20 @@ class CheckedFeed:
     def dim_location(self) -> DataFrame:
         return self.inputs.gold_locations.unionByName(self.new_locations)
 
+
     @cached_property
-    def fact_rows(self) -> DataFrame:
-        """Offered rows as fact tuples, written once: the insert and the counts both read them."""
-        return stage(self.spark, warehouse.fact_rows(self.offered, self.dim_sensor, self.dim_location), "fact_rows")
+    def flagged_rows(self) -> DataFrame:
+        """Fact rows flagged as new or known, written once: inserts and counts both read them."""
+        rows = warehouse.fact_rows(self.offered, self.dim_sensor, self.dim_location)
+        return stage(self.spark, warehouse.flag_new_facts(rows, self.inputs.gold_facts), "fact_rows")
 
     @cached_property
     def inserted(self) -> DataFrame:
-        return warehouse.fact_insert(self.fact_rows, self.inputs.gold_facts)
+        return warehouse.new_facts(self.flagged_rows)
 
     @cached_property
     def load_counts(self) -> DataFrame:
-        return warehouse.load_counts(self.fact_rows, self.inserted, self.gate)
+        return warehouse.load_counts(self.flagged_rows, self.gate)
 
 
 # Scan and normalisation.
@@ -214,7 +217,7 @@ def surrogate_keys(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fact_rows(spark: SparkSession, root: str) -> DataFrame:
-    return CheckedFeed(spark, root).fact_rows.drop("run_ts", "shard")
+    return CheckedFeed(spark, root).flagged_rows.drop("run_ts", "shard", "is_new")
 
 
 def fact_insert(spark: SparkSession, root: str) -> DataFrame:

@@ -99,13 +99,13 @@ def ingest(
     parts = payloads.run_partition(feed.runs)
 
     # Bronze, silver and quarantine: replaced per run, so re-applying is harmless.
-    lake.archive(feed.scanned, feed.runs, parts).count()
+    lake.write_bronze(feed.scanned, feed.runs, parts)
     valid, rejected = feed.split
     lake.write_silver(valid, parts)
     lake.write_quarantine(rejected, parts)
 
-    report = staged_once(spark, plan_dir, "quality_report", lambda: feed.report)
-    rules = staged_once(spark, plan_dir, "rule_report", lambda: quality.rule_report(feed.counts))
+    report = feed.report
+    rules = quality.rule_report(feed.counts)
     gate = quality.quality_gate(report, params.min_conformity_pct)
     qlog = staged_once(
         spark, plan_dir, "quality_log", lambda: runlog.quality_log_upsert(wh.read("quality_log"), rules, report)
@@ -120,30 +120,26 @@ def ingest(
 
     offered = quality.offered_rows(valid, gate)
     # Dimensions first, so every fact appended later has its members.
-    dates = staged_once(spark, plan_dir, "new_dates", lambda: warehouse.new_dates(offered, wh.read("dim_date")))
-    wh.append("dim_date", _absent(dates, wh.read("dim_date"), "date_key"))
-    pollutants = warehouse.new_pollutants(spark, wh.read("dim_pollutant"))
-    wh.append("dim_pollutant", pollutants)
-    sensors = staged_once(
-        spark, plan_dir, "new_sensors", lambda: warehouse.new_sensors(offered, wh.read("dim_sensor"))
-    )
-    wh.append("dim_sensor", _absent(sensors, wh.read("dim_sensor"), "sensor_id"))
-    locations = staged_once(
-        spark, plan_dir, "new_locations", lambda: warehouse.new_locations(offered, wh.read("dim_location"))
-    )
-    wh.append("dim_location", _absent(locations, wh.read("dim_location"), "location_id"))
-
-    rows = staged_once(
+    for table, key, build in (
+        ("dim_date", "date_key", lambda: warehouse.new_dates(offered, wh.read("dim_date"))),
+        ("dim_sensor", "sensor_id", lambda: warehouse.new_sensors(offered, wh.read("dim_sensor"))),
+        ("dim_location", "location_id", lambda: warehouse.new_locations(offered, wh.read("dim_location"))),
+    ):
+        members = staged_once(spark, plan_dir, f"new_{table}", build)
+        wh.append(table, _absent(members, wh.read(table), key))
+
+    flagged = staged_once(
         spark, plan_dir, "fact_rows",
-        lambda: warehouse.fact_rows(offered, wh.read("dim_sensor"), wh.read("dim_location")),
-    )
-    inserted = staged_once(
-        spark, plan_dir, "inserted", lambda: warehouse.fact_insert(rows, wh.read("fact_measurement"))
+        lambda: warehouse.flag_new_facts(
+            warehouse.fact_rows(offered, wh.read("dim_sensor"), wh.read("dim_location")),
+            wh.read("fact_measurement"),
+        ),
     )
-    counts = staged_once(spark, plan_dir, "load_counts", lambda: warehouse.load_counts(rows, inserted, gate))
+    inserted = warehouse.new_facts(flagged)
+    counts = warehouse.load_counts(flagged, gate)
     wh.append("fact_measurement", _absent(inserted, wh.read("fact_measurement"), "measure_id"))
 
-    summary = staged_once(spark, plan_dir, "summary", lambda: runlog.run_summary(report, gate, counts))
+    summary = runlog.run_summary(report, gate, counts)
     paths = parts.select(
         "run_id",
         lake.bronze_path(F.col("run_id"), F.col("run_date")).alias("bronze_path"),
@@ -295,15 +291,15 @@ def replay_check(spark: SparkSession, root: str) -> DataFrame:
     gate = quality.quality_gate(first.report)
     silver = ws.lake.read_silver(passed).select(*SILVER_COLUMNS)
     plan_dir = ws.plan_dir("second")
-    rows = staged_once(
+    flagged = staged_once(
         spark, plan_dir, "fact_rows",
-        lambda: warehouse.fact_rows(silver, ws.wh.read("dim_sensor"), ws.wh.read("dim_location")),
-    )
-    inserted = staged_once(
-        spark, plan_dir, "inserted", lambda: warehouse.fact_insert(rows, ws.wh.read("fact_measurement"))
+        lambda: warehouse.flag_new_facts(
+            warehouse.fact_rows(silver, ws.wh.read("dim_sensor"), ws.wh.read("dim_location")),
+            ws.wh.read("fact_measurement"),
+        ),
     )
-    second = staged_once(spark, plan_dir, "load_counts", lambda: warehouse.load_counts(rows, inserted, gate))
-    ws.wh.append("fact_measurement", _absent(inserted, ws.wh.read("fact_measurement"), "measure_id"))
+    second = warehouse.load_counts(flagged, gate)
+    ws.wh.append("fact_measurement", _absent(warehouse.new_facts(flagged), ws.wh.read("fact_measurement"), "measure_id"))
     facts_second = ws.wh.read("fact_measurement").count()
     return (
         first.load_counts.select("run_id", "n_offered", F.col("n_inserted").alias("n_inserted_first"))
@@ -344,7 +340,7 @@ def bronze_replay(spark: SparkSession, root: str) -> DataFrame:
     )
     lake = Lake(spark, os.path.join(new_output_dir(spark, "bronze-replay"), "lake"))
     parts = payloads.run_partition(feed.runs)
-    lake.archive(feed.scanned, feed.runs, parts).count()
+    lake.write_bronze(feed.scanned, feed.runs, parts)
     lake.write_silver(feed.split[0], parts)
     lake.write_quarantine(feed.split[1], parts)
     checked = payloads.payload_validation(landed)

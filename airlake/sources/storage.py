@@ -14,10 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from airlake.config import POLLUTANTS
 from airlake.schemas import LAKE_PARTITIONS, QUARANTINE, RECORD_FIELDS, SILVER, WAREHOUSE_TABLES
 from airlake.sources.payloads import payload_order
 from airlake.sources.tables import _exists, read_parquet
 
+POLLUTANT_ROWS = [tuple(p) for p in POLLUTANTS]
+
 BRONZE_SCHEMA = StructType.fromJson(
     {
         "type": "struct",
@@ -47,11 +50,19 @@ class Lake:
     # Bronze.
 
     def archive(self, scanned: DataFrame, runs: DataFrame, partitions: DataFrame) -> DataFrame:
-        """Write each run's snapshot as one JSON array in payload order; return what was written.
+        """Write each run's snapshot and return run_id, run_date and n_records as read back."""
+        self.write_bronze(scanned, runs, partitions)
+        return (
+            self.read_bronze()
+            .join(runs.select("run_id"), "run_id", "left_semi")
+            .select("run_id", "run_date", F.size(F.from_json("value", "array<string>")).cast("bigint").alias("n_records"))
+        )
+
+    def write_bronze(self, scanned: DataFrame, runs: DataFrame, partitions: DataFrame) -> None:
+        """Write each run's snapshot as one JSON array in payload order.
 
         ``runs`` are the runs to archive, including those without records (written as ``[]``).
         A run's records are gathered into its one file, so a file holds one snapshot, never more.
-        Returns run_id, run_date and n_records per archived run.
         """
         order = F.struct(*[c.alias(f"o{i}") for i, c in enumerate(payload_order())])
         per_run = scanned.groupBy("run_id").agg(
@@ -67,15 +78,9 @@ class Lake:
                 F.coalesce(
                     F.to_json(F.transform("items", lambda x: x["r"]), {"ignoreNullFields": "false"}), F.lit("[]")
                 ).alias("value"),
-                F.coalesce(F.size("items"), F.lit(0)).cast("bigint").alias("n_records"),
             )
         )
         _dynamic_overwrite(files.select("value", "run_date", "run_id"), ["run_date", "run_id"]).text(self.bronze)
-        return (
-            self.read_bronze()
-            .join(runs.select("run_id"), "run_id", "left_semi")
-            .select("run_id", "run_date", F.size(F.from_json("value", "array<string>")).cast("bigint").alias("n_records"))
-        )
 
     def read_bronze(self) -> DataFrame:
         """Archived files: value (the JSON array), run_date, run_id."""
@@ -91,7 +96,9 @@ class Lake:
     def _write_layer(self, rows: DataFrame, partitions: DataFrame, path: str, schema: StructType) -> None:
         out = rows.join(partitions.select("run_id", *LAKE_PARTITIONS[:-1]), "run_id")
         cols = [f.name for f in schema.fields]
-        _dynamic_overwrite(out.select(*cols), LAKE_PARTITIONS).parquet(path)
+        # One task per run folder, so a run is one file however the rows were spread.
+        out = out.select(*cols).repartition(*LAKE_PARTITIONS)
+        _dynamic_overwrite(out, LAKE_PARTITIONS).parquet(path)
 
     def write_silver(self, valid: DataFrame, partitions: DataFrame) -> None:
         """Valid rows per run; a run without valid rows writes nothing."""
@@ -175,17 +182,20 @@ class Warehouse:
         self._writer(name, staged, "overwrite").parquet(self.path(name))
 
     def create_missing(self) -> None:
-        """Create each absent table empty, with its declared schema."""
-        for name, (schema, _) in WAREHOUSE_TABLES.items():
-            if not _exists(self.spark, self.path(name)):
-                self.append(name, self.spark.createDataFrame([], schema))
+        """Create each absent table with its declared schema; the pollutant table gets its rows."""
+        self.seed({})
 
     def seed(self, prior: dict[str, DataFrame]) -> None:
-        """Start absent tables from prior rows (such as an earlier warehouse), else empty."""
+        """Start absent tables from prior rows (such as an earlier warehouse), else empty.
+
+        The pollutant dimension is fixed reference data and starts with its three members.
+        """
         for name, (schema, source) in WAREHOUSE_TABLES.items():
             if _exists(self.spark, self.path(name)):
                 continue
             rows = prior.get(source) if source else None
+            if rows is None and name == "dim_pollutant":
+                rows = self.spark.createDataFrame(POLLUTANT_ROWS, schema)
             self.append(name, rows if rows is not None else self.spark.createDataFrame([], schema))
 
     def counts(self) -> DataFrame:
