@@ -58,3 +58,4 @@ def stage(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     path = new_output_dir(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
