@@ -37,6 +37,13 @@ def _dynamic_overwrite(df: DataFrame, partitions: list[str]):
     return df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partitions)
 
 
+def _by_folder(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Cluster rows by output folder over all cores: each folder gets one file, and the files
+    are written in parallel. The explicit count keeps adaptive execution from coalescing a
+    small batch into a single writing task."""
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism, *keys)
+
+
 class Lake:
     """Bronze, silver and quarantine roots under one folder."""
 
@@ -96,9 +103,7 @@ class Lake:
     def _write_layer(self, rows: DataFrame, partitions: DataFrame, path: str, schema: StructType) -> None:
         out = rows.join(partitions.select("run_id", *LAKE_PARTITIONS[:-1]), "run_id")
         cols = [f.name for f in schema.fields]
-        # One task per run folder, so a run is one file however the rows were spread.
-        out = out.select(*cols).repartition(*LAKE_PARTITIONS)
-        _dynamic_overwrite(out, LAKE_PARTITIONS).parquet(path)
+        _dynamic_overwrite(_by_folder(out.select(*cols), ["run_id"]), LAKE_PARTITIONS).parquet(path)
 
     def write_silver(self, valid: DataFrame, partitions: DataFrame) -> None:
         """Valid rows per run; a run without valid rows writes nothing."""
