@@ -33,9 +33,20 @@ def _interval(window: dt.timedelta) -> Column:
     return F.make_dt_interval(secs=F.lit(Decimal(int(window.total_seconds()))))
 
 
-def default_as_of(facts: DataFrame) -> Column:
-    """The latest fact instant, as an uncorrelated scalar subquery."""
-    return facts.select(F.max("ts_utc")).scalar()
+def default_as_of(facts: DataFrame) -> dt.datetime | None:
+    """The latest fact instant, computed once (one column, partial/final max).
+
+    It becomes a literal in the scope's filters, so Parquet statistics and date partitions
+    can skip old data; a subquery bound could not be pushed into the scan.
+    """
+    return facts.agg(F.max("ts_utc")).first()[0]
+
+
+def _as_of_column(facts: DataFrame, as_of) -> Column:
+    if isinstance(as_of, Column):
+        return as_of
+    value = default_as_of(facts) if as_of is None else as_of
+    return F.lit(value).cast("timestamp_ntz")
 
 
 def box_locations(locations: DataFrame) -> DataFrame:
@@ -58,12 +69,7 @@ def pm25_scope(
     The instant bound is also stated on ``date_key`` (Paris dates are never earlier than the
     UTC date), so a fact table partitioned or sorted by date skips old files.
     """
-    if as_of is None:
-        as_of_col = default_as_of(facts)
-    elif isinstance(as_of, Column):
-        as_of_col = as_of
-    else:
-        as_of_col = F.lit(as_of).cast("timestamp_ntz")
+    as_of_col = _as_of_column(facts, as_of)
     lower = as_of_col - _interval(window)
     lower_day = F.to_date(lower)
     lower_key = (F.year(lower_day) * 10000 + F.month(lower_day) * 100 + F.dayofmonth(lower_day)).cast("int")
@@ -171,7 +177,7 @@ def hour_day_pivot(facts: DataFrame, locations: DataFrame, today: dt.date | Colu
     Rows dated after today make their hour appear without counting in any column.
     """
     if today is None:
-        today_col = F.to_date(default_as_of(facts))
+        today_col = F.to_date(_as_of_column(facts, None))
     elif isinstance(today, Column):
         today_col = today
     else:

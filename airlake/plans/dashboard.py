@@ -125,7 +125,7 @@ def dashboard_refresh(spark: SparkSession, root: str, out_dir: str | None = None
     t = _tables(spark, root)
     out_dir = out_dir or new_output_dir(spark, "dashboard")
     facts = t.gold_facts
-    as_of = analytics.default_as_of(facts)
+    as_of = F.lit(analytics.default_as_of(facts)).cast("timestamp_ntz")
     today = F.to_date(as_of)
     earliest = F.least(F.date_sub(today, 6), F.to_date(as_of - F.make_dt_interval(days=F.lit(1))))
     earliest_key = (F.year(earliest) * 10000 + F.month(earliest) * 100 + F.dayofmonth(earliest)).cast("int")
