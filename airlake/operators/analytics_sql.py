@@ -218,7 +218,22 @@ SELECT g.slot_ts, (SELECT max(run_ts) FROM feed_runs r WHERE r.run_ts < g.slot_t
 FROM grid g WHERE g.slot_ts NOT IN (SELECT slot_ts FROM slots)
 """
 
+RUN_DELAY_SQL = """
+SELECT run_id, slot_ts, run_ts, epoch_us(run_ts - slot_ts) / 1000000.0 AS delay_sec FROM (
+  SELECT run_id, run_ts,
+         CAST(strptime(substr(run_id, 12), '%Y-%m-%dT%H:%M:%S%z') AT TIME ZONE 'UTC' AS TIMESTAMP) AS slot_ts
+  FROM feed_runs WHERE run_id LIKE 'scheduled\\_\\_%' ESCAPE '\\')
+"""
+
+LANDING_DELAY_SQL = """
+SELECT l.file_id, l.run_id, l.shard, r.run_ts, l.landed_at,
+       epoch_us(l.landed_at - r.run_ts) / 1000000.0 AS delay_sec
+FROM landed_payloads l JOIN feed_runs r ON r.run_id = l.run_id
+"""
+
 REFERENCE_SQL = {
+    "run_delay": RUN_DELAY_SQL,
+    "landing_delay": LANDING_DELAY_SQL,
     "pm25_scope": PM25_SCOPE_SQL,
     "pollution_map": POLLUTION_MAP_SQL,
     "best_hour": BEST_HOUR_SQL,

@@ -167,3 +167,50 @@ def missed_runs(runs: DataFrame) -> DataFrame:
             F.coalesce("same_day", "before_day").alias("prev_run_ts"),
         )
     )
+
+
+def run_delay(runs: DataFrame) -> DataFrame:
+    """Per scheduled run: its slot, its start and the seconds between them (scheduler lag)."""
+    slot = _slot_of(F.col("run_id"))
+    return runs.select("run_id", slot.alias("slot_ts"), "run_ts").where(F.col("slot_ts").isNotNull()).select(
+        "run_id",
+        "slot_ts",
+        "run_ts",
+        (
+            (F.unix_micros(F.col("run_ts").cast("timestamp")) - F.unix_micros(F.col("slot_ts").cast("timestamp")))
+            .cast("double")
+            / 1_000_000
+        ).alias("delay_sec"),
+    )
+
+
+def landing_delay(landed: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per landed file: how long after its run started the raw snapshot arrived."""
+    return landed.join(runs.select("run_id", "run_ts"), "run_id").select(
+        "file_id",
+        "run_id",
+        "shard",
+        "run_ts",
+        "landed_at",
+        (
+            (F.unix_micros(F.col("landed_at").cast("timestamp")) - F.unix_micros(F.col("run_ts").cast("timestamp")))
+            .cast("double")
+            / 1_000_000
+        ).alias("delay_sec"),
+    )
+
+
+def rule_trend(rules: DataFrame, partitions: DataFrame) -> DataFrame:
+    """Per run date and rule: rows checked and rejected over the day's runs, and the pooled rate."""
+    per_day = (
+        rules.join(partitions.select("run_id", "run_date"), "run_id")
+        .groupBy("run_date", "rule")
+        .agg(
+            F.count(F.lit(1)).alias("n_runs"),
+            F.sum("n_checked").cast("bigint").alias("n_checked"),
+            F.sum("n_rejected").cast("bigint").alias("n_rejected"),
+        )
+    )
+    return per_day.select(
+        "*", pct_half_up(F.col("n_checked") - F.col("n_rejected"), F.col("n_checked")).alias("conformity_pct")
+    )

@@ -253,7 +253,16 @@ FROM ({TAGGED}) t
 WHERE reject_reasons IS NULL AND run_id IN (SELECT run_id FROM ({QUALITY_GATE_SQL}) WHERE passed)
 """
 
+RULE_TREND_SQL = f"""
+SELECT coalesce(r.logical_date, CAST(r.run_ts AS DATE)) AS run_date, q.rule, count(*) AS n_runs,
+       sum(q.n_checked) AS n_checked, sum(q.n_rejected) AS n_rejected,
+       {_pct2("sum(q.n_checked) - sum(q.n_rejected)", "sum(q.n_checked)")} AS conformity_pct
+FROM ({RULE_REPORT_SQL}) q JOIN feed_runs r ON r.run_id = q.run_id
+GROUP BY 1, 2
+"""
+
 REFERENCE_SQL = {
+    "rule_trend": RULE_TREND_SQL,
     "normalize": NORMALIZE_SQL,
     "local_time": LOCAL_TIME_SQL,
     **RULE_SQL,

@@ -264,3 +264,19 @@ def sensor_reject_profile(spark: SparkSession, root: str) -> DataFrame:
 def missed_runs(spark: SparkSession, root: str) -> DataFrame:
     prepare(spark)
     return monitoring.missed_runs(Inputs(spark, root).feed_runs)
+
+
+def run_delay(spark: SparkSession, root: str) -> DataFrame:
+    prepare(spark)
+    return monitoring.run_delay(Inputs(spark, root).feed_runs)
+
+
+def landing_delay(spark: SparkSession, root: str) -> DataFrame:
+    prepare(spark)
+    t = Inputs(spark, root)
+    return monitoring.landing_delay(t.landed_payloads, t.feed_runs)
+
+
+def rule_trend(spark: SparkSession, root: str) -> DataFrame:
+    feed = CheckedFeed(spark, root)
+    return monitoring.rule_trend(quality.rule_report(feed.counts), payloads.run_partition(feed.runs))
