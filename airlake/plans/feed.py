@@ -216,8 +216,14 @@ def surrogate_keys(spark: SparkSession, root: str) -> DataFrame:
     return sensors.unionByName(locations)
 
 
+FACT_ROW_COLUMNS = [
+    "run_id", "file_id", "record_pos", "value_pos", "measure_id", "date_key", "local_hour", "sensor_key",
+    "location_key", "pollutant_key", "value", "ts_utc",
+]
+
+
 def fact_rows(spark: SparkSession, root: str) -> DataFrame:
-    return CheckedFeed(spark, root).flagged_rows.drop("run_ts", "shard", "is_new")
+    return CheckedFeed(spark, root).flagged_rows.select(*FACT_ROW_COLUMNS)
 
 
 def fact_insert(spark: SparkSession, root: str) -> DataFrame:
