@@ -127,6 +127,7 @@ def ingest(
     ):
         members = staged_once(spark, plan_dir, f"new_{table}", build)
         wh.append(table, _absent(members, wh.read(table), key))
+    wh.append("dim_pollutant", warehouse.new_pollutants(spark, wh.read("dim_pollutant")))
 
     flagged = staged_once(
         spark, plan_dir, "fact_rows",
