@@ -87,3 +87,21 @@ def test_check_stage_writes_nothing_to_the_warehouse(spark):
     assert wh.read("quality_log").count() == 15
     alerts = out.alerts.collect()
     assert [a["run_id"] for a in alerts] == ["bad"] and "run_id=bad" in alerts[0]["quarantine_path"]
+
+
+def test_runs_split_over_jobs_in_load_order_equal_one_job(spark):
+    runs, recs, landed, lake, wh, root = _setup(spark)
+    whole = _summary(ingest(spark, runs, recs, landed, lake, wh, os.path.join(root, "all")))
+    facts_whole = sorted((r["measure_id"], r["run_id"], str(r["value"])) for r in wh.read("fact_measurement").collect())
+
+    _, _, _, lake2, wh2, root2 = _setup(spark)
+    split = {}
+    for i, chosen in enumerate((["good", "bad"], ["again", "broken"])):
+        part = runs.where(runs.run_id.isin(chosen))
+        out = ingest(spark, part, recs, landed, lake2, wh2, os.path.join(root2, f"part{i}"))
+        split.update(_summary(out))
+    facts_split = sorted((r["measure_id"], r["run_id"], str(r["value"])) for r in wh2.read("fact_measurement").collect())
+    assert split == whole
+    assert facts_split == facts_whole
+    keys = {r["sensor_id"]: r["sensor_key"] for r in wh2.read("dim_sensor").collect()}
+    assert len(keys) == len(set(keys.values())) == wh2.read("dim_sensor").count()
