@@ -126,7 +126,8 @@ def text_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     signatures = texts.select("key", "text").mapInArrow(_signatures, "key binary, bands array<bigint>")
     members = stage(spark, signatures.dropDuplicates(["key"]), "signatures").select("key", F.explode("bands").alias("band"))
     centres = members.groupBy("band").agg(F.min("key").alias("centre"), F.count("*").alias("n")).where("n > 1")
-    buckets = stage(spark, members.join(centres.drop("n"), "band"), "buckets")
+    # The centres are a table of their own, so that Spark can split the join at a large bucket.
+    buckets = stage(spark, members.join(stage(spark, centres.drop("n"), "centres"), "band"), "buckets")
 
     wanted = buckets.select("key").distinct()
     one_each = texts.groupBy("key").agg(F.min("doc_id").alias("doc_id")).join(wanted, "key")

@@ -233,7 +233,9 @@ def cut_texts(docs: DataFrame) -> DataFrame:
         texts.select("key", "text").mapInArrow(_anchored_runs, "key binary, start int, n int, anchor int, core bigint"),
         "anchored-runs",
     )
+    # As a table of its own, so that Spark can split the join where one core is very common.
     common = runs.groupBy("core").agg(F.count("*").alias("uses")).where("uses > 1").select("core")
+    common = stage(spark, common, "common-cores")
     suspect = runs.join(common, "core").select("key", "start", "n", "anchor").distinct()
     suspect = suspect.groupBy("key").agg(F.collect_list(F.struct("start", "n", "anchor")).alias("runs"))
     one_each = texts.groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")).join(suspect, "key")
