@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airlake.llm import textbytes as tb
@@ -101,6 +101,21 @@ def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             )
 
 
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each shingle of each set, with the size of the set."""
+    for batch in batches:
+        sets = [np.frombuffer(x.as_buffer(), np.uint32) for x in batch["shingles"]]
+        sizes = np.array([len(x) for x in sets], np.int32)
+        yield pa.RecordBatch.from_arrays(
+            [
+                batch["key"].take(pa.array(np.repeat(np.arange(len(sets)), sizes))),
+                pa.array(np.concatenate([*sets, np.empty(0, np.uint32)]).astype(np.int64)),
+                pa.array(np.repeat(sizes, sizes)),
+            ],
+            names=["key", "shingle", "size"],
+        )
+
+
 def _similarities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found = []
@@ -116,18 +131,22 @@ def _similarities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def text_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Texts with a near-duplicate and the root of their class: node, root, as MD5 keys.
 
-    Bands put texts in buckets. Each bucket's texts are compared with its centre, its least key.
-    Where that leaves a bucket in several classes, its other texts are compared across classes,
-    unless their distances to the centre already rule a link out (Jaccard distance is a metric).
-    So no link within a bucket is lost, and copies of one text are not expanded into pairs.
+    Bands put texts in buckets. Each bucket's texts are compared with its centre, the text that
+    meets most others in all its buckets, such as the original of many altered copies.
+    Where that leaves a bucket in several classes, its texts are compared across classes as far as
+    their rarest shingles allow a link. So no link within a bucket is lost, and neither copies nor
+    texts of one class are expanded into pairs.
     """
     spark = docs.sparkSession
     texts = docs.select("doc_id", "text", text_key().alias("key")).where("text IS NOT NULL")
     signatures = texts.select("key", "text").mapInArrow(_signatures, "key binary, bands array<bigint>")
     members = stage(spark, signatures.dropDuplicates(["key"]), "signatures").select("key", F.explode("bands").alias("band"))
-    centres = members.groupBy("band").agg(F.min("key").alias("centre"), F.count("*").alias("n")).where("n > 1")
-    # The centres are a table of their own, so that Spark can split the join at a large bucket.
-    buckets = stage(spark, members.join(stage(spark, centres.drop("n"), "centres"), "band"), "buckets")
+    # Sizes and centres are tables of their own, so that Spark can split the joins at a large bucket.
+    sizes = stage(spark, members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1"), "bucket-sizes")
+    shared = stage(spark, members.join(sizes, "band"), "shared-bands")
+    company = stage(spark, shared.groupBy("key").agg(F.sum("n").alias("company")), "company")
+    centres = shared.join(company, "key").groupBy("band").agg(F.max(F.struct("company", "key"))["key"].alias("centre"))
+    buckets = stage(spark, shared.drop("n").join(stage(spark, centres, "centres"), "band"), "buckets")
 
     wanted = buckets.select("key").distinct()
     one_each = texts.groupBy("key").agg(F.min("doc_id").alias("doc_id")).join(wanted, "key")
@@ -145,22 +164,33 @@ def text_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     links = near.where(F.col("similarity") >= threshold)
     roots = components(links)
 
-    distance = near.select(F.col("a").alias("key"), F.col("b").alias("centre"), (1 - F.col("similarity")).alias("far")).distinct()
-    placed = (
-        buckets.where("key <> centre").join(distance, ["key", "centre"])
-        .join(roots.withColumnRenamed("node", "key"), "key", "left")
-        .select("band", "key", "far", F.coalesce("root", "key").alias("root"))
+    # Texts that met one of another class in some bucket. Sets of that similarity share a shingle
+    # among the rarest of both, so these alone are joined; unique shingles rule most texts out.
+    placed = buckets.join(roots.withColumnRenamed("node", "key"), "key", "left").select(
+        "band", "key", F.coalesce("root", "key").alias("root")
+    )
+    mixed = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
+    apart = stage(spark, placed.join(mixed.select("band"), "band").select("key", "root").distinct(), "texts-apart")
+    known = sets.join(apart.select("key"), "key").mapInArrow(_unpacked, "key binary, shingle bigint, size int").distinct()
+    known = stage(spark, known, "shingles-apart")
+    uses = known.groupBy("shingle").agg(F.count("*").alias("uses"))
+    rarest = Window.partitionBy("key").orderBy("uses", "shingle")
+    telling = (
+        known.join(uses, "shingle").withColumn("nth", F.row_number().over(rarest))
+        .where((F.col("nth") <= F.floor(F.col("size") * (1 - threshold) + 1e-9) + 1) & (F.col("uses") > 1))
+        .select("key", "shingle", (F.col("size") - F.col("nth")).alias("rest"), "size").join(apart, "key")
     )
-    placed = stage(spark, placed, "placed")
-    reach = 1 - threshold + 1e-9
-    x = placed.where(F.col("far") > reach).select("band", F.col("key").alias("a"), F.col("far").alias("far_a"), F.col("root").alias("root_a"))
-    y = placed.select("band", F.col("key").alias("b"), F.col("far").alias("far_b"), F.col("root").alias("root_b"))
-    across = x.join(y, "band").where(
-        (F.col("root_a") != F.col("root_b"))
-        & (F.abs(F.col("far_a") - F.col("far_b")) <= reach)
-        & ((F.col("a") < F.col("b")) | (F.col("far_b") <= reach))
+    telling = stage(spark, telling, "telling-shingles")
+    usual = telling.groupBy("shingle").agg(F.mode("root").alias("usual"))
+    x = telling.join(usual, "shingle").where("root <> usual").select(
+        "shingle", *[F.col(c).alias(f"{c}_x") for c in ("key", "root", "rest", "size")]
     )
-    more = verified(across.select("a", "b").distinct()).where(F.col("similarity") >= threshold)
+    # All that two texts share stands at or behind their first common shingle.
+    enough = (F.col("size_x") + F.col("size")) * (threshold / (1 + threshold)) - 1e-6
+    across = x.join(telling, "shingle").where(
+        (F.col("root_x") != F.col("root")) & (1 + F.least("rest_x", "rest") >= enough)
+    ).select(F.least("key_x", "key").alias("a"), F.greatest("key_x", "key").alias("b"))
+    more = verified(across.distinct()).where(F.col("similarity") >= threshold)
     return roots if more.isEmpty() else components(links.unionByName(more).select("a", "b"))
 
 
