@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 def pct_half_up(part: Column, whole: Column, scale: int = 2, precision: int = 5) -> Column:
     """``100 * part / whole`` rounded half-up to ``scale`` decimals; 0 when ``whole`` is 0.
 
-    Integer arithmetic: floor((2 * 100 * 10^scale * part + whole) / (2 * whole)).
-    Both inputs are non-negative counts.
+    Whole-number division of 2 * 100 * 10^scale * part + whole by 2 * whole, so no quotient is
+    cut before it is rounded. Both inputs are non-negative counts.
     """
-    factor = 2 * 100 * 10**scale
-    units = F.floor((part.cast("decimal(38,0)") * factor + whole) / (whole.cast("decimal(38,0)") * 2))
+    part, whole = part.cast("decimal(20,0)"), whole.cast("decimal(20,0)")
+    units = F.call_function("div", part * F.lit(2 * 100 * 10**scale) + whole, whole * F.lit(2))
     scaled = units.cast("decimal(38,0)") / F.lit(10**scale).cast("decimal(38,0)")
     return (
         F.when(whole > 0, scaled)

@@ -61,10 +61,10 @@ def _word_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             for i in range(last - first):
                 own = found[offsets[i] : offsets[i + 1]]
                 feature, count = np.unique(own, return_counts=True)
-                ids.append(feature)
-                shares.append(100.0 * count / max(1, len(own)))
+                ids.append(feature.astype(np.int32).tobytes())
+                shares.append((100.0 * count / max(1, len(own))).tobytes())
         yield pa.RecordBatch.from_arrays(
-            [batch["grade"], pa.array(ids, pa.list_(pa.int64())), pa.array(shares, pa.list_(pa.float64()))],
+            [batch["grade"], pa.array(ids, pa.binary()), pa.array(shares, pa.binary())],
             names=["grade", "features", "shares"],
         )
 
@@ -91,15 +91,16 @@ def fit(
         docs.select("doc_id", "text")
         .join(F.broadcast(sample), "doc_id")
         .select("grade", "text")
-        .mapInArrow(_word_features, "grade int, features array<bigint>, shares array<double>")
+        .mapInArrow(_word_features, "grade int, features binary, shares binary")
         .toPandas()
     )
     size = 1 << FEATURE_BITS
     if rows.empty or top == 0:
         return SeverityModel(np.zeros(size), np.full(max(1, top), 20.0))
     grade = rows["grade"].to_numpy()
-    row = np.repeat(np.arange(len(rows)), rows["features"].map(len))
-    feature, share = np.concatenate(rows["features"].to_list()).astype(np.int64), np.concatenate(rows["shares"].to_list())
+    row = np.repeat(np.arange(len(rows)), rows["features"].map(len) // 4)
+    feature = np.frombuffer(b"".join(rows["features"]), np.int32)
+    share = np.frombuffer(b"".join(rows["shares"]), np.float64)
     toxic = grade[row] > 0
     high = np.bincount(feature[toxic], minlength=size)
     low = np.bincount(feature[~toxic], minlength=size)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from airlake.schemas import RECORD, RECORD_FIELDS
 
@@ -17,20 +18,50 @@ STATUS_EMPTY = "empty"
 STATUS_CORRUPT = "corrupt"
 
 
+#: A JSON text up to its next bare number, and that number: strings are skipped as a whole.
+_BARE_NUMBER = r'\G((?:"[^"\\]*+(?:\\.[^"\\]*+)*+"|[^"0-9-]++)*+)(-?[0-9][0-9.eE+-]*+)'
+_STRING = r'"([^"\\]*+(?:\\.[^"\\]*+)*+)"'
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_corrupt"}
+
+
 def _elements(payload: Column) -> Column:
-    """Top-level array elements as raw JSON texts; NULL when the text is not valid JSON."""
-    return F.from_json(payload, "array<string>")
+    """Top-level array elements: the raw JSON text of each, and whether it is an object.
+
+    Bare numbers are quoted first, so that they keep the very text in which they were sent. A
+    second reading, in which every string starts with a mark, tells objects from texts that
+    merely look like one.
+    """
+    marked = F.from_json(F.regexp_replace(payload, _STRING, '"~$1"'), "array<string>")
+    texts = F.from_json(F.regexp_replace(payload, _BARE_NUMBER, '$1"$2"'), "array<string>")
+    return F.zip_with(
+        texts, marked, lambda text, kind: F.struct(text.alias("text"), F.coalesce(kind.startswith("{"), F.lit(False)).alias("is_object"))
+    )
 
 
 def _is_json_array(payload: Column) -> Column:
-    # from_json also accepts a lone object as an array, and ignores text after the array,
-    # so the outer brackets are checked on the trimmed text.
-    t = F.regexp_replace(payload, r"^\s+|\s+$", "")
-    return t.startswith("[") & t.endswith("]") & _elements(payload).isNotNull()
+    """Whether the text is one valid JSON array and nothing else."""
+    # The reader stops at the end of the first value. Inside a pair of brackets the value must
+    # reach the closing one: as a field it may hold no second value, as an element no field.
+    text = F.regexp_replace(payload, r"^\s+|\s+$", "")
+    field = F.from_json(F.concat(F.lit('{"a":'), text, F.lit("}")), "a array<string>, _corrupt string", _STRICT)
+    alone = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", _STRICT)
+    return F.coalesce(
+        text.startswith("[") & text.endswith("]") & field["a"].isNotNull() & field["_corrupt"].isNull() & (F.size(alone) == 1),
+        F.lit(False),
+    )
 
 
-def _is_object(element: Column) -> Column:
-    return element.startswith("{")
+def _record(element: Column) -> Column:
+    """A record from its JSON text; a list entry that is not an object is NULL and spares the others."""
+    fields = [
+        StructField(f.name, ArrayType(StringType())) if f.name == "sensordatavalues" else f for f in RECORD.fields
+    ]
+    entry = RECORD["sensordatavalues"].dataType.elementType
+    record = F.from_json(element, StructType(fields))
+    values = F.transform(
+        record["sensordatavalues"], lambda text: F.when(text.startswith("{"), F.from_json(text, entry))
+    )
+    return record.withField("sensordatavalues", values)
 
 
 def payload_validation(landed: DataFrame) -> DataFrame:
@@ -42,7 +73,7 @@ def payload_validation(landed: DataFrame) -> DataFrame:
         .when(F.size(elements) == 0, F.lit(STATUS_EMPTY))
         .otherwise(F.lit(STATUS_OK))
     )
-    n_records = F.when(valid, F.size(F.filter(elements, _is_object)).cast("bigint"))
+    n_records = F.when(valid, F.size(F.filter(elements, lambda x: x["is_object"])).cast("bigint"))
     return landed.select("file_id", "run_id", "shard", status.alias("status"), n_records.alias("n_records"))
 
 
@@ -68,13 +99,13 @@ def records_from_files(landed: DataFrame) -> DataFrame:
     return (
         landed.where(_is_json_array(F.col("payload")))
         .select("run_id", "file_id", "shard", F.posexplode(_elements(F.col("payload"))).alias("pos", "element"))
-        .where(_is_object(F.col("element")))
+        .where("element.is_object")
         .select(
             "run_id",
             "file_id",
             "shard",
             F.col("pos").cast("bigint").alias("record_pos"),
-            F.from_json("element", RECORD).alias("r"),
+            _record(F.col("element.text")).alias("r"),
         )
         .select("run_id", "file_id", "shard", "record_pos", *[F.col(f"r.{c}").alias(c) for c in RECORD_FIELDS])
     )

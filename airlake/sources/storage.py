@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -35,10 +35,15 @@ def _dynamic_overwrite(df: DataFrame, partitions: list[str]):
 
 
 def _by_folder(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Cluster rows by output folder over all cores: each folder gets one file, and the files
-    are written in parallel. The explicit count keeps adaptive execution from coalescing a
-    small batch into a single writing task."""
-    return df.repartition(df.sparkSession.sparkContext.defaultParallelism, *keys)
+    """Cluster rows by output folder into tasks of even size, however many the rows need."""
+    return df.hint("rebalance", *[F.col(k) for k in keys])
+
+
+def folder_name(value: Column) -> Column:
+    """A partition value as Spark writes it in a folder name."""
+    for c in "%\"#'*/:=?\\{[]^":
+        value = F.replace(value, F.lit(c), F.lit(f"%{ord(c):02X}"))
+    return value
 
 
 class Lake:
@@ -93,7 +98,7 @@ class Lake:
         return self.spark.read.schema(BRONZE_SCHEMA).option("wholetext", True).text(self.bronze)
 
     def bronze_path(self, run_id, run_date) -> F.Column:
-        return F.concat(F.lit(self.bronze + "/run_date="), run_date.cast("string"), F.lit("/run_id="), run_id)
+        return F.concat(F.lit(self.bronze + "/run_date="), run_date.cast("string"), F.lit("/run_id="), folder_name(run_id))
 
     # Silver and quarantine.
 
@@ -129,13 +134,14 @@ class Lake:
 
     def silver_path(self, run_id, year, month, day) -> F.Column:
         return F.concat(
-            F.lit(self.silver + "/year="), year, F.lit("/month="), month, F.lit("/day="), day, F.lit("/run_id="), run_id
+            F.lit(self.silver + "/year="), year, F.lit("/month="), month, F.lit("/day="), day,
+            F.lit("/run_id="), folder_name(run_id),
         )
 
     def quarantine_path(self, run_id, year, month, day) -> F.Column:
         return F.concat(
             F.lit(self.quarantine + "/year="), year, F.lit("/month="), month, F.lit("/day="), day,
-            F.lit("/run_id="), run_id,
+            F.lit("/run_id="), folder_name(run_id),
         )
 
 

@@ -20,7 +20,9 @@ sums = st.lists(
 @settings(max_examples=5, deadline=None)
 @given(counts)
 def test_rates_round_half_up_exactly(spark, pairs):
+    # The last three round wrongly if the quotient is cut at six decimals first.
     pairs = pairs + [(1, 32), (0, 0), (1, 8), (3, 3)]
+    pairs += [(150, 3_000_001), (16_667_501, 50_000_003), (793_649_950, 999_999_937)]
     df = spark.createDataFrame(pairs, "part long, whole long")
     got = [r[0] for r in df.select(pct_half_up(F.col("part"), F.col("whole"))).collect()]
     want = [
