@@ -24,6 +24,8 @@ AFFIX_BYTES = (1, 2, 3, 4)
 #: Words in one chain. Longer texts are labelled in several chains, so that no task loops over
 #: a whole book word by word.
 CHAIN_WORDS = 256
+#: The same for fitting, where texts are strung together from short pieces anyway.
+FITTED_CHAIN_WORDS = 64
 UNDETERMINED = "und"
 
 
@@ -52,13 +54,13 @@ def _word_features(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tu
     return (features & np.uint64((1 << FEATURE_BITS) - 1)).astype(np.int64), bounds
 
 
-def _chains(offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _chains(offsets: np.ndarray, longest: int = CHAIN_WORDS) -> tuple[np.ndarray, np.ndarray]:
     """Starts and lengths of the chains of each text, the longest first."""
     n = np.diff(offsets)
-    pieces = -(-n // CHAIN_WORDS)
+    pieces = -(-n // longest)
     text = np.repeat(np.arange(len(n)), pieces)
-    starts = tb.ragged(np.zeros(len(n), np.int64), pieces) * CHAIN_WORDS + offsets[text]
-    lengths = np.minimum(CHAIN_WORDS, offsets[text + 1] - starts)
+    starts = tb.ragged(np.zeros(len(n), np.int64), pieces) * longest + offsets[text]
+    lengths = np.minimum(longest, offsets[text + 1] - starts)
     order = np.argsort(-lengths, kind="stable")
     return starts[order], lengths[order]
 
@@ -144,9 +146,11 @@ def fit(
     data = tb.lowered(np.frombuffer(b" ".join(parts[i] for i in mixed), np.uint8))
     truth = np.concatenate([labels[i] for i in mixed]) if labels else np.empty(0, np.int64)
     starts, ends, offsets = tb.words(data, np.array([0, len(data)]), tb.LETTER_BYTES)
-    features, bounds = _word_features(data, starts, ends)
-    word = np.repeat(np.arange(len(starts)), np.diff(bounds))
-    chains, lengths = _chains(offsets)
+    # Words repeat: features belong to distinct words, and ``place`` leads to them.
+    _, once, place = np.unique(tb.RangeHash(data)(starts, ends), return_index=True, return_inverse=True)
+    features, bounds = _word_features(data, starts[once], ends[once])
+    word = np.repeat(np.arange(len(once)), np.diff(bounds))
+    chains, lengths = _chains(offsets, FITTED_CHAIN_WORDS)
 
     k, size = len(languages), 1 << FEATURE_BITS
     weights, moves = np.zeros((size, k)), np.zeros((k, k))
@@ -159,8 +163,10 @@ def fit(
     seen = np.zeros((k, k))
     np.add.at(seen, (truth[linked - 1], truth[linked]), 1)
     for _ in range(steps if k > 1 else 0):
-        found, expected = _forward_backward(tb.per_text(weights[features], bounds), moves, chains, lengths)
+        emission = tb.per_text(weights[features], bounds)[place]
+        found, expected = _forward_backward(emission, moves, chains, lengths)
         gap = (actual - found) / len(truth)
+        gap = np.stack([np.bincount(place, gap[:, j], minlength=len(once)) for j in range(k)], axis=1)
         pull = np.stack([np.bincount(features, gap[word, j], minlength=size) for j in range(k)], axis=1)
         pull -= penalty * weights / len(truth)
         push = (seen - expected) / len(truth)
