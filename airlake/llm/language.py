@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airlake.llm import textbytes as tb
@@ -107,29 +107,35 @@ def _windows(words: int):
     return cut
 
 
+def _first_of_each_language(rows: DataFrame, n: int, *order: Column) -> DataFrame:
+    """The first ``n`` rows of each language; every task keeps no more than that before the shuffle."""
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(*order))
+    return rows.withColumn("place", place).where(F.col("place") <= n).drop("place")
+
+
 def fit(
     docs: DataFrame, texts_per_language: int = 300, words_per_text: int = 150, steps: int = 60, penalty: float = 1e-4
 ) -> LanguageModel:
     """Fit on at most ``texts_per_language`` labelled rows of each language.
 
-    The sample is drawn by id hash; each text gives one stretch of at most ``words_per_text``
-    words. Pieces of 5 to 40 words from all languages are strung together, so the transitions
-    are learned from text that switches language. Rows without text or ``lang`` are not used.
+    The sample is drawn by id hash, without reading any text; each text gives one stretch of at
+    most ``words_per_text`` words. Pieces of 5 to 40 words from all languages are strung together,
+    so the transitions are learned from text that switches language. Rows without ``lang`` are not
+    used, and drawn rows without text teach nothing.
     """
-    known = docs.where("text IS NOT NULL AND lang IS NOT NULL").select("doc_id", "text", "lang")
-    languages = sorted(row[0] for row in known.select("lang").distinct().collect())
+    ids = docs.where("doc_id IS NOT NULL AND lang IS NOT NULL").select("doc_id", "lang").distinct()
+    picked = _first_of_each_language(ids, texts_per_language, F.xxhash64("doc_id"), F.col("doc_id"))
+    drawn = (
+        docs.where("text IS NOT NULL AND lang IS NOT NULL")
+        .join(F.broadcast(picked), ["doc_id", "lang"], "left_semi")
+        .select("lang", "text").mapInArrow(_windows(words_per_text), "lang string, stretch binary")
+    )
+    # An id may repeat on any number of rows, so the bound holds for the stretches as well.
+    kept = _first_of_each_language(drawn, texts_per_language, F.xxhash64("stretch"), F.col("stretch")).collect()
+    languages = sorted({r.lang for r in kept})
     if not languages:
         return LanguageModel([], np.zeros((1 << FEATURE_BITS, 0)), np.zeros((0, 0)))
-    ids = known.select("doc_id", "lang")
-    order = (F.xxhash64("doc_id"), "doc_id")
-    picked = ids.where(F.col("lang") == languages[0]).orderBy(*order).limit(texts_per_language)
-    for lang in languages[1:]:
-        picked = picked.union(ids.where(F.col("lang") == lang).orderBy(*order).limit(texts_per_language))
-    rows = (
-        known.join(F.broadcast(picked.select("doc_id").distinct()), "doc_id", "left_semi")
-        .select("lang", "text").mapInArrow(_windows(words_per_text), "lang string, stretch binary").collect()
-    )
-    rows = sorted((languages.index(r.lang), bytes(r.stretch)) for r in rows)
+    rows = sorted((languages.index(r.lang), bytes(r.stretch)) for r in kept)
 
     rng = np.random.default_rng(0)
     parts, labels = [], []
