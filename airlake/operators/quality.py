@@ -86,6 +86,16 @@ def freshness(params: QualityParams) -> Column:
     return F.col("ts_utc") < F.col("run_ts") - _minutes(params.max_age_minutes)
 
 
+#: Checks that look at one measurement alone and so need no other row of its run.
+ROW_CHECKS = {
+    "rule_completeness": completeness,
+    "rule_value_range": value_range,
+    "rule_coordinates": coordinates,
+    "rule_future": future,
+    "rule_freshness": freshness,
+}
+
+
 def rule_flags(measurements: DataFrame, params: QualityParams = QualityParams()) -> DataFrame:
     """Measurements with one boolean column per check, never NULL."""
     seq = F.col("payload_seq")
@@ -134,18 +144,14 @@ def rule_flags(measurements: DataFrame, params: QualityParams = QualityParams())
     dup_id = F.col("measure_id").isNotNull() & (seq > F.col("first_same_id"))
 
     checks = {
-        "rule_completeness": completeness(params),
-        "rule_value_range": value_range(params),
-        "rule_coordinates": coordinates(params),
-        "rule_future": future(params),
+        **{name: check(params) for name, check in ROW_CHECKS.items()},
         "rule_pm_pair": pm_pair,
-        "rule_freshness": freshness(params),
         "rule_duplicate_id": dup_id,
         "rule_duplicate_grain": dup_grain,
     }
     return windowed.select(
         *MEASUREMENT_COLUMNS,
-        *[F.coalesce(expr, F.lit(False)).alias(name) for name, expr in checks.items()],
+        *[F.coalesce(checks[name], F.lit(False)).alias(name) for name in FLAGS],
     )
 
 

@@ -146,7 +146,10 @@ def local_time(spark: SparkSession, root: str) -> DataFrame:
 
 def _rule(check: str):
     def job(spark: SparkSession, root: str) -> DataFrame:
-        return quality.rejected_by(CheckedFeed(spark, root).flags, check)
+        feed = CheckedFeed(spark, root)
+        if check in quality.ROW_CHECKS:
+            return feed.measurements.where(quality.ROW_CHECKS[check](feed.params)).select(*quality.KEY)
+        return quality.rejected_by(feed.flags, check)
 
     job.__name__ = check
     job.__doc__ = f"Keys of the measurements that the {check.removeprefix('rule_')} check rejects."

@@ -76,6 +76,7 @@ class Outcome:
     load_counts: DataFrame
     inserted: DataFrame
     alerts: DataFrame
+    failures: DataFrame
 
 
 def ingest(
@@ -103,6 +104,8 @@ def ingest(
     valid, rejected = feed.split
     lake.write_silver(valid, parts)
     lake.write_quarantine(rejected, parts)
+    lake.write_failures(payloads.failed_runs(runs, landed))
+    failures = lake.read_failures().join(runs.select("run_id").distinct(), "run_id", "left_semi")
 
     report = feed.report
     rules = quality.rule_report(feed.counts)
@@ -116,7 +119,7 @@ def ingest(
         lake.quarantine_path(F.col("run_id"), F.col("year"), F.col("month"), F.col("day")).alias("quarantine_path"),
     )
     if not load:
-        return Outcome(report, report, rules, None, None, alerts)
+        return Outcome(report, report, rules, None, None, alerts, failures)
 
     offered = quality.offered_rows(valid, gate)
     # Dimensions first, so every fact appended later has its members.
@@ -129,6 +132,7 @@ def ingest(
         wh.append(table, _absent(members, wh.read(table), key))
     wh.append("dim_pollutant", warehouse.new_pollutants(spark, wh.read("dim_pollutant")))
 
+    retried = _exists(spark, os.path.join(plan_dir, "fact_rows", "_SUCCESS"))
     flagged = staged_once(
         spark, plan_dir, "fact_rows",
         lambda: warehouse.flag_new_facts(
@@ -138,7 +142,9 @@ def ingest(
     )
     inserted = warehouse.new_facts(flagged)
     counts = warehouse.load_counts(flagged, gate)
-    wh.append("fact_measurement", _absent(inserted, wh.read("fact_measurement"), "measure_id"))
+    # The plan itself has probed history; only a retry may find its own rows there already.
+    missing = _absent(inserted, wh.read("fact_measurement"), "measure_id") if retried else inserted
+    wh.append("fact_measurement", missing)
 
     summary = runlog.run_summary(report, gate, counts)
     paths = parts.select(
@@ -151,7 +157,7 @@ def ingest(
     )
     # The ingestion log is written last: a run with a log row has all its other writes.
     wh.replace("ingestion_log", ilog)
-    return Outcome(summary, report, rules, counts, inserted, alerts)
+    return Outcome(summary, report, rules, counts, inserted, alerts, failures)
 
 
 @dataclass
@@ -166,8 +172,8 @@ class Workspace:
     def fresh(cls, spark: SparkSession, data_root: str, name: str) -> Workspace:
         root = new_output_dir(spark, name)
         inputs = Inputs(spark, data_root)
-        wh = Warehouse(spark, os.path.join(root, "warehouse"))
-        wh.seed({n: getattr(inputs, n) for n in ("gold_sensors", "gold_locations", "gold_facts", "run_log", "rule_log")})
+        wh = Warehouse(spark, os.path.join(root, "warehouse"), history=inputs.gold_facts)
+        wh.seed({n: getattr(inputs, n) for n in ("gold_sensors", "gold_locations", "run_log", "rule_log")})
         return cls(root, Lake(spark, os.path.join(root, "lake")), wh)
 
     def plan_dir(self, name: str = "plan") -> str:
@@ -257,6 +263,15 @@ QUARANTINE_COLUMNS = [
 ]
 
 
+def failed_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Runs lost to broken snapshot files, listed beside the quarantine and read back."""
+    prepare(spark)
+    inputs = Inputs(spark, root)
+    lake = Lake(spark, os.path.join(new_output_dir(spark, "failed-runs"), "lake"))
+    lake.write_failures(payloads.failed_runs(inputs.feed_runs, inputs.landed_payloads))
+    return lake.read_failures()
+
+
 def silver_write(spark: SparkSession, root: str) -> DataFrame:
     """Write every run's valid rows to silver and return the files read back."""
     feed, parts, lake = _lake_only(spark, root, "silver")

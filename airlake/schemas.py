@@ -115,6 +115,14 @@ QUARANTINE = StructType(
     + [StructField(n, StringType()) for n in LAKE_PARTITIONS]
 )
 
+# Runs that failed technically, with their corrupt files.
+FAILED_RUNS = StructType([
+    StructField("run_id", StringType()),
+    StructField("run_ts", TimestampNTZType()),
+    StructField("n_files", LongType()),
+    StructField("corrupt_files", ArrayType(LongType())),
+])
+
 # Warehouse tables.
 DIM_DATE = _s(
     ("date_key", IntegerType()),

@@ -86,6 +86,18 @@ def corrupt_run_ids(landed: DataFrame) -> DataFrame:
     )
 
 
+def failed_runs(runs: DataFrame, landed: DataFrame) -> DataFrame:
+    """Runs with a corrupt landed file: how many files landed, and which of them are corrupt."""
+    corrupt = F.when(~_is_json_array(F.col("payload")), F.col("file_id"))
+    files = landed.select("run_id", corrupt.alias("corrupt"), (~_is_json_array(F.col("payload"))).alias("bad"))
+    per_run = files.groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("n_files"),
+        F.sort_array(F.collect_list("corrupt")).alias("corrupt_files"),
+        F.max("bad").alias("failed"),
+    )
+    return runs.select("run_id", "run_ts").join(per_run.where("failed").drop("failed"), "run_id")
+
+
 def sound_runs(runs: DataFrame, landed: DataFrame) -> DataFrame:
     """The feed's runs without the corrupt ones."""
     return runs.join(corrupt_run_ids(landed), "run_id", "left_anti")

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from airlake.schemas import LAKE_PARTITIONS, QUARANTINE, RECORD_FIELDS, SILVER, WAREHOUSE_TABLES
+from airlake.schemas import FAILED_RUNS, LAKE_PARTITIONS, QUARANTINE, RECORD_FIELDS, SILVER, WAREHOUSE_TABLES
 from airlake.sources.payloads import payload_order
 from airlake.sources.tables import _exists, read_parquet
 
@@ -47,7 +47,7 @@ def folder_name(value: Column) -> Column:
 
 
 class Lake:
-    """Bronze, silver and quarantine roots under one folder."""
+    """Bronze, silver, quarantine and the list of failed runs under one folder."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -55,6 +55,7 @@ class Lake:
         self.bronze = os.path.join(root, "bronze")
         self.silver = os.path.join(root, "silver")
         self.quarantine = os.path.join(root, "quarantine")
+        self.failed = os.path.join(root, "failed_runs")
 
     # Bronze.
 
@@ -103,9 +104,21 @@ class Lake:
     # Silver and quarantine.
 
     def _write_layer(self, rows: DataFrame, partitions: DataFrame, path: str, schema: StructType) -> None:
-        out = rows.join(partitions.select("run_id", *LAKE_PARTITIONS[:-1]), "run_id")
+        """Replace the folder of every run in ``partitions`` that has rows now or had some before.
+
+        Spark only replaces folders it writes rows to. A run that has lost all its rows since its
+        last attempt gets one row without any measurement, which ``_read_layer`` leaves out.
+        """
+        folders = partitions.select(*LAKE_PARTITIONS)
         cols = [f.name for f in schema.fields]
-        _dynamic_overwrite(_by_folder(out.select(*cols), ["run_id"]), LAKE_PARTITIONS).parquet(path)
+        out = rows.join(folders, "run_id").select(*cols)
+        if _exists(self.spark, path):
+            written = self.spark.read.schema(schema).parquet(path).select(*LAKE_PARTITIONS).distinct()
+            emptied = folders.join(written, LAKE_PARTITIONS, "left_semi").join(
+                rows.select("run_id").distinct(), "run_id", "left_anti"
+            )
+            out = out.unionByName(emptied, allowMissingColumns=True)
+        _dynamic_overwrite(_by_folder(out, ["run_id"]), LAKE_PARTITIONS).parquet(path)
 
     def write_silver(self, valid: DataFrame, partitions: DataFrame) -> None:
         """Valid rows per run; a run without valid rows writes nothing."""
@@ -115,6 +128,15 @@ class Lake:
         """Rejected rows with their reasons, in the silver layout."""
         self._write_layer(rejected, partitions, self.quarantine, QUARANTINE)
 
+    def write_failures(self, failures: DataFrame) -> None:
+        """List failed runs beside the quarantine; a run mended later keeps its entry."""
+        _dynamic_overwrite(_by_folder(failures, ["run_id"]), ["run_id"]).parquet(self.failed)
+
+    def read_failures(self) -> DataFrame:
+        if not _exists(self.spark, self.failed):
+            return self.spark.createDataFrame([], FAILED_RUNS)
+        return self.spark.read.schema(FAILED_RUNS).parquet(self.failed).select(*[f.name for f in FAILED_RUNS.fields])
+
     def read_silver(self, run_ids: list[str] | DataFrame | None = None) -> DataFrame:
         return self._read_layer(self.silver, SILVER, run_ids)
 
@@ -125,7 +147,7 @@ class Lake:
         if not _exists(self.spark, path):
             df = self.spark.createDataFrame([], schema)
         else:
-            df = self.spark.read.schema(schema).parquet(path)
+            df = self.spark.read.schema(schema).parquet(path).where("record_pos IS NOT NULL")
         if run_ids is None:
             return df
         if isinstance(run_ids, DataFrame):
@@ -151,13 +173,17 @@ class Warehouse:
     The fact table is partitioned by ``date_key`` so date-bounded reads skip old folders.
     Dimensions and facts only grow by appends; the two logs are replaced whole after their
     new content has been written elsewhere, so a table is never overwritten while it is read.
+
+    ``history`` holds facts of an earlier warehouse. They are read where they lie, never copied:
+    the fact folder receives new rows only.
     """
 
     PARTITIONS = {"fact_measurement": ["date_key"]}
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, history: DataFrame | None = None):
         self.spark = spark
         self.root = root
+        self.history = history
 
     def path(self, name: str) -> str:
         return os.path.join(self.root, name)
@@ -169,18 +195,20 @@ class Warehouse:
         schema = self.schema(name)
         path = self.path(name)
         if name in self.PARTITIONS:
+            cols = [f.name for f in schema.fields]
             if not _exists(self.spark, path):
-                return self.spark.createDataFrame([], schema)
-            df = self.spark.read.schema(schema).parquet(path)
-            return df.select(*[f.name for f in schema.fields])
+                df = self.spark.createDataFrame([], schema)
+            else:
+                df = self.spark.read.schema(schema).parquet(path).select(*cols)
+            return df if self.history is None else self.history.select(*cols).unionByName(df)
         return read_parquet(self.spark, path, schema)
 
     def _writer(self, name: str, df: DataFrame, mode: str):
         cols = [f.name for f in self.schema(name).fields]
-        w = df.select(*cols).write.mode(mode)
-        if name in self.PARTITIONS:
-            w = w.partitionBy(*self.PARTITIONS[name])
-        return w
+        folders = self.PARTITIONS.get(name)
+        if not folders:
+            return df.select(*cols).write.mode(mode)
+        return _by_folder(df.select(*cols), folders).write.mode(mode).partitionBy(*folders)
 
     def append(self, name: str, df: DataFrame) -> None:
         self._writer(name, df, "append").parquet(self.path(name))

@@ -5,9 +5,11 @@ import json
 import os
 import tempfile
 
+from airlake.config import QualityParams
 from airlake.plans.ingest import ingest
 from airlake.sources.payloads import payload_scan, records_from_files
 from airlake.sources.storage import Lake, Warehouse
+from airlake.streaming.ingest_stream import IngestStream
 from tests.helpers import feed, record
 
 T1 = dt.datetime(2026, 7, 7, 12, 0, 0)
@@ -105,3 +107,48 @@ def test_runs_split_over_jobs_in_load_order_equal_one_job(spark):
     assert facts_split == facts_whole
     keys = {r["sensor_id"]: r["sensor_key"] for r in wh2.read("dim_sensor").collect()}
     assert len(keys) == len(set(keys.values())) == wh2.read("dim_sensor").count()
+
+
+def test_rerun_replaces_both_layers_of_a_run(spark):
+    runs, recs, landed, lake, wh, root = _setup(spark)
+
+    def load(plan, **params):
+        ingest(spark, runs, recs, landed, lake, wh, os.path.join(root, plan), QualityParams(**params))
+        return [
+            {r["run_id"]: r["count"] for r in layer.groupBy("run_id").count().collect()}
+            for layer in (lake.read_silver(), lake.read_quarantine())
+        ]
+
+    usual = [{"good": 2, "bad": 1, "again": 2}, {"bad": 2}]
+    assert load("p1") == usual
+    assert load("strict", value_max=1) == [{}, {"good": 2, "bad": 3, "again": 2}]
+    assert load("p3") == usual
+
+
+def test_failed_runs_are_listed_without_log_rows(spark):
+    runs, recs, landed, lake, wh, root = _setup(spark)
+    out = ingest(spark, runs, recs, landed, lake, wh, os.path.join(root, "p1"))
+    assert [tuple(r) for r in out.failures.collect()] == [("broken", T3, 1, [1])]
+    assert wh.read("ingestion_log").where("run_id = 'broken'").count() == 0
+
+
+def test_prior_facts_stay_where_they_lie(spark):
+    runs, recs, landed, lake, wh, root = _setup(spark)
+    ingest(spark, runs.where("run_id = 'good'"), recs, landed, lake, wh, os.path.join(root, "p1"))
+    later = Warehouse(spark, os.path.join(root, "later"), history=wh.read("fact_measurement"))
+    ingest(spark, runs.where("run_id = 'again'"), recs, landed, lake, later, os.path.join(root, "p2"))
+    assert sorted(r["measure_id"] for r in later.read("fact_measurement").collect()) == [1, 2, 6]
+    assert [r["measure_id"] for r in spark.read.parquet(later.path("fact_measurement")).collect()] == [6]
+
+
+def test_of_two_files_of_a_run_in_one_batch_the_latest_counts(spark):
+    runs, _, _, lake, wh, root = _setup(spark)
+    text = json.dumps([record(1, 1, "P1", "20.0")])
+    landing = os.path.join(root, "landing")
+    for _ in range(2):
+        spark.createDataFrame([(text, T1.date(), "good")], "value string, run_date date, run_id string").write.mode(
+            "append").partitionBy("run_date", "run_id").text(landing)
+    stream = IngestStream(spark, runs, lake, wh, os.path.join(root, "stream"))
+    stream.start(landing).awaitTermination()
+    assert [tuple(r) for r in stream.summary().collect()] == [("good", "loaded", 1, 1, 0, 1, 0)]
+    assert wh.read("fact_measurement").count() == 1
