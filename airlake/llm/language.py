@@ -27,6 +27,8 @@ CHAIN_WORDS = 256
 #: The same for fitting, where texts are strung together from short pieces anyway.
 FITTED_CHAIN_WORDS = 64
 UNDETERMINED = "und"
+#: Parts in which the rows for fitting are picked before the last choice.
+SAMPLE_BUCKETS = 16
 
 
 @dataclass(frozen=True)
@@ -108,9 +110,17 @@ def _windows(words: int):
 
 
 def _first_of_each_language(rows: DataFrame, n: int, *order: Column) -> DataFrame:
-    """The first ``n`` rows of each language; every task keeps no more than that before the shuffle."""
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(*order))
-    return rows.withColumn("place", place).where(F.col("place") <= n).drop("place")
+    """The first ``n`` rows of each language.
+
+    They are picked within hash buckets first, so the task that settles a language reads at most
+    ``n`` rows of each bucket, however many tasks read the input.
+    """
+    bucket = F.pmod(F.hash(*order), F.lit(SAMPLE_BUCKETS))
+    for keys in (["lang", "bucket"], ["lang"]):
+        rows = rows.withColumn("bucket", bucket).withColumn(
+            "place", F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+        ).where(F.col("place") <= n).drop("place", "bucket")
+    return rows
 
 
 def fit(
