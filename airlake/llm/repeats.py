@@ -290,12 +290,13 @@ def cut_texts(docs: DataFrame) -> DataFrame:
     )
 
 
-def without_repeats(docs: DataFrame) -> DataFrame:
+def without_repeats(docs: DataFrame, cut: DataFrame | None = None) -> DataFrame:
     """``docs`` with repeated passages cut from ``text``; every row stays, if with an empty text.
 
+    ``cut`` has key and kept of the texts that lose something, by default those of ``cut_texts``.
     A character of which a part is cut goes as a whole. ``n_chars`` follows where there is one.
     """
-    cut = cut_texts(docs).select(F.col("key").alias("_key"), F.expr("kept").alias("_kept"))
+    cut = (cut_texts(docs) if cut is None else cut).select(F.col("key").alias("_key"), F.expr("kept").alias("_kept"))
     whole = F.try_validate_utf8(F.col("_kept").cast("string"))
     trimmed = F.regexp_replace(F.make_valid_utf8(F.col("_kept").cast("string")), "�", "")
     text = F.when(F.col("_key").isNull(), F.col("text")).otherwise(F.coalesce(whole, trimmed))

@@ -3,16 +3,19 @@
 import hashlib
 import os
 import random
+import re
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from airlake.llm import (
     decontamination,
     language,
     licences,
     near_duplicates,
+    passages,
     pieces,
     repeats,
     reply_trees,
@@ -145,6 +148,35 @@ def test_repeated_bytes_equal_brute_force(spark, monkeypatch, sorted_runs):
     assert after[9] == ("", 0) and after[12] == (rows[-1][1], len(rows[-1][1])) and after[1] == (None, None)
 
 
+def without_passages_by_brute_force(texts, n_words=51):
+    spans = [[m.span() for m in re.finditer(r"[\u3000-\u9fff]|[a-zA-Z0-9\x80-\u2fff\ua000-\U0010ffff]+", t)] for t in texts]
+    seen = {}
+    for n, (text, words) in enumerate(zip(texts, spans, strict=True)):
+        for (a, _), (_, b) in zip(words, words[n_words - 1 :], strict=False):
+            seen.setdefault(text[a:b], []).append((n, a, b))
+    gone = [bytearray(len(t)) for t in texts]
+    for places in seen.values():
+        for n, a, b in places if len(places) > 1 else ():
+            gone[n][a:b] = b"\1" * (b - a)
+    return ["".join(c for c, g in zip(t, mark, strict=True) if not g) for t, mark in zip(texts, gone, strict=True)]
+
+
+def test_repeated_passages_of_over_50_words_are_cut(spark):
+    short = " ".join(rng.choice("abcdefghij") for _ in range(51))
+    han = "".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(60))
+    fifty = prose(50)
+    rows = [(i, prose(rng.randint(0, 40)) + "; " + SHARED[i * 7 :] + " " + prose(rng.randint(0, 40))) for i in range(30, 60)]
+    rows += [(i, f"{prose(20)} - {short}. {prose(20)}") for i in (60, 61)] + [(i, f"{prose(9)} x{han}y, {prose(9)}") for i in (62, 63)]
+    rows += [(i, f"{prose(20)} - {fifty}. {prose(20)}") for i in (64, 65)] + [(66, "a b " * 90), (67, LONG), (68, LONG + " end")]
+    rows += [(1, None), (3, ""), (9, prose(70)), (9, "été " * 80), (10, "été " * 80)]
+    after = corpus_pipeline.cut_repeats(spark, table(spark, rows), "").collect()
+    wanted = without_passages_by_brute_force([t or "" for _, t in rows])
+    assert sorted((r.doc_id, r.text or "") for r in after) == sorted((i, t) for (i, _), t in zip(rows, wanted, strict=True))
+    kept = {r.doc_id: r.text for r in after}
+    assert short not in kept[60] and han not in kept[62] and fifty in kept[64] and kept[1] is None
+    assert passages.cut_texts(table(spark, [])).count() == 0
+
+
 def test_benchmark_items_are_found_with_errors(spark):
     item = prose(30)
     wrong = item[:40] + "#" + item[41:90] + item[92:]
