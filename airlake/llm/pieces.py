@@ -71,8 +71,8 @@ class Automaton:
 
         in_bytes = set(vocabulary.byte_ids)
         for number, piece in enumerate(vocabulary.pieces):
-            # Words are encoded one by one, so pieces with an inner space can't occur.
-            if piece and number not in in_bytes and b" " not in piece[1:]:
+            # Words are encoded one by one, so pieces with a space behind anything else can't occur.
+            if piece and number not in in_bytes and b" " not in piece.lstrip(b" "):
                 add(piece, number)
         for byte, number in enumerate(vocabulary.byte_ids):
             add(bytes([byte]), number)
@@ -149,8 +149,10 @@ class Automaton:
         added = np.zeros(len(bounds), np.int64)
         added[full + 1] = 1
         bounds = bounds + np.cumsum(added)
-        # No piece goes over a space or a line end, so words are independent of each other.
+        # Pieces hold spaces only at their start, and no line ends. So a run of spaces and the word
+        # behind it are independent of what stands before them.
         cut = (data == SPACE) | (data == NEWLINE)
+        cut[1:] &= (data[1:] != SPACE) | (data[:-1] != SPACE)
         cut[bounds[:-1][full]] = True
         starts = np.flatnonzero(cut)
         ends = np.append(starts[1:], len(data))

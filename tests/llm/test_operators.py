@@ -199,6 +199,27 @@ def test_pieces_decode_to_the_same_texts(spark):
     assert pieces.encode(table(spark, []), vocabulary).count() == 0
 
 
+def best_score(vocabulary, text):
+    scores = {p: s for i, (p, s) in enumerate(zip(vocabulary.pieces, vocabulary.scores, strict=True)) if i not in vocabulary.byte_ids}
+    data, best = b" " + text.encode(), [0.0]
+    for end in range(1, len(data) + 1):
+        ways = [best[a] + scores[data[a:end]] for a in range(end) if data[a:end] in scores]
+        best.append(max([*ways, best[-1] + pieces.BYTE_SCORE] if data[end - 1 : end] not in scores else ways))
+    return best[-1]
+
+
+def test_runs_of_blanks_take_the_best_pieces(spark):
+    vocabulary = pieces.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], pieces.MODEL_FILE))
+    code = "def f(x):\n        if x:\n            return  1\n" + " " * 37 + "# end   "
+    texts = [(1, "a    b"), (2, code), (3, "   "), (4, "  a"), (5, "one two"), (6, " ")]
+    found = by_id(pieces.encode(table(spark, texts), vocabulary), "token_ids", "round_trip")
+    assert [vocabulary.pieces[i] for i in found[1][0]] == [b" a", b"   ", b" b"]
+    for number, text in texts:
+        ids, same = found[number]
+        score = sum(pieces.BYTE_SCORE if i in vocabulary.byte_ids else vocabulary.scores[i] for i in ids)
+        assert same and score == best_score(vocabulary, text)
+
+
 def test_toxic_words_are_learned_by_grade(spark):
     rows = [(i, prose(60) + (" grumble" if i % 3 else "") * 2 + (" snarl" * 4 if i % 3 == 2 else "")) for i in range(150)]
     grades = spark.createDataFrame([(i, i % 3) for i in range(120)] + [(None, 1), (5, None)], "doc_id long, grade int")
