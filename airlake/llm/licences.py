@@ -14,41 +14,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from airlake.llm import textbytes as tb
+from airlake.llm.licence_notices import TEMPLATES
 from airlake.sources.tables import table_path
 
-#: Notices by which files and pages commonly state their licence, by SPDX identifier.
-TEMPLATES = {
-    "Apache-2.0": [
-        "Licensed under the Apache License, Version 2.0.",
-        "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in"
-        " compliance with the License. You may obtain a copy of the License at",
-    ],
-    "MIT": [
-        "Released under the MIT License.",
-        "Licensed under the MIT License.",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and"
-        " associated documentation files",
-    ],
-    "GPL-3.0": [
-        "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU"
-        " General Public License as published by the Free Software Foundation, either version 3 of the License",
-    ],
-    "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2."],
-    "BSD": [
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided"
-        " that the following conditions are met",
-    ],
-    "ISC": [
-        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is"
-        " hereby granted",
-    ],
-    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0."],
-    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0."],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
-}
-
 GRAM_WORDS = 3
 WINDOW = 3
 BAND = 4
@@ -60,10 +28,11 @@ def _word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.n
     return tb.RangeHash(data)(starts, ends), starts, ends, offsets
 
 
-def _winnowed(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _winnowed(words: np.ndarray, short: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Word positions and values of the fingerprints: the least of every ``WINDOW`` grams.
 
-    Any shared run of GRAM_WORDS + WINDOW - 1 words shares a fingerprint.
+    Any shared run of GRAM_WORDS + WINDOW - 1 words shares a fingerprint. Grams in ``short``, those
+    of templates with fewer words, are fingerprints wherever they stand.
     """
     n = len(words) - GRAM_WORDS + 1
     if n <= 0:
@@ -73,6 +42,8 @@ def _winnowed(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         grams = tb.mix(grams + words[i : n + i])
     least = np.lib.stride_tricks.sliding_window_view(grams, min(WINDOW, n))
     at = np.unique(np.arange(len(least)) + least.argmin(axis=1))
+    if short is not None:
+        at = np.union1d(at, np.flatnonzero(np.isin(grams, short)))
     return at, grams[at]
 
 
@@ -114,10 +85,12 @@ class TemplateIndex:
                 self.words.append(words.tolist())
         self.uses = uses
         self.values = np.array(sorted(uses), np.uint64)
+        least = GRAM_WORDS + WINDOW - 1
+        self.short = np.array([v for v, places in uses.items() if any(len(self.words[t]) < least for t, _ in places)], np.uint64)
 
     def find(self, words: np.ndarray, least: float) -> list[tuple[str, float, int, int]]:
         """Licence, coverage, first and last word of the notices in one text, without overlaps."""
-        at, values = _winnowed(words)
+        at, values = _winnowed(words, self.short)
         hit = np.isin(values, self.values)
         if not hit.any():
             return []

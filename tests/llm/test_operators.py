@@ -243,6 +243,25 @@ def test_licence_notices_are_spanned(spark):
     assert found[0].coverage == 1 and found[2].coverage < 1
 
 
+def test_common_licences_are_told_apart(spark):
+    gnu = "This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {} as published by"
+    gnu += " the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    notices = {
+        "All-rights-reserved": "(c) 2020 Example. All rights reserved.",
+        "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+        "CC-BY-NC-SA-3.0": "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 3.0 Unported License.",
+        "CC-BY-3.0": "Licensed under CC BY 3.0",
+        "GPL-2.0": gnu.format("program", "General Public License", 2),
+        "LGPL-2.1": gnu.format("library", "Lesser General Public License", 2.1),
+        "AGPL-3.0": gnu.format("program", "Affero General Public License", 3),
+        "CC0-1.0": "To the extent possible under law, Example has waived all copyright and related or neighboring rights to this work.",
+        "Unlicense": "This is free and unencumbered software released into the public domain.",
+    }
+    rows = [(i, f"{prose(i % 7)} {notice} {prose(i % 5)}") for i, notice in enumerate([*notices.values()] * 8)]
+    found = licences.scan(table(spark, rows)).collect()
+    assert sorted((r.doc_id, r.licence) for r in found) == list(enumerate([*notices] * 8))
+
+
 def test_conversation_digest(spark):
     rows = [(1, 1, "assistant", "b"), (1, 0, "user", None), (1, 1, "assistant", "b"), (2, None, None, "<|end|>")]
     found = reply_trees.formatted_conversations(
