@@ -101,7 +101,7 @@ class TemplateIndex:
         })
         found, done = [], {}
         for template, diagonal in places:
-            if diagonal - done.get(template, -BAND - 1) <= BAND // 2:
+            if template in done and diagonal - done[template] <= BAND // 2:
                 continue
             own = self.words[template]
             low = max(0, diagonal - BAND)

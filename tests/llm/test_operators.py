@@ -262,6 +262,13 @@ def test_common_licences_are_told_apart(spark):
     assert sorted((r.doc_id, r.licence) for r in found) == list(enumerate([*notices] * 8))
 
 
+def test_licence_notice_without_its_first_words(spark):
+    notice = "free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as"
+    notice += " published by the Free Software Foundation, either version 3 of the License"
+    found = licences.scan(table(spark, [(1, notice)])).collect()
+    assert [(r.licence, r.span_start, r.span_end) for r in found] == [("GPL-3.0", 0, len(notice))]
+
+
 def test_conversation_digest(spark):
     rows = [(1, 1, "assistant", "b"), (1, 0, "user", None), (1, 1, "assistant", "b"), (2, None, None, "<|end|>")]
     found = reply_trees.formatted_conversations(
