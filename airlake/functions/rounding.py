@@ -37,5 +37,14 @@ def mean_half_up(total: Column, count: Column, scale: int = 1) -> Column:
 
 
 def exact_mean(total: Column, count: Column) -> Column:
-    """Unrounded decimal mean, for ranking means without display rounding."""
-    return F.when(count > 0, total / count.cast("decimal(20,0)"))
+    """The unrounded mean as a comparable value, for ranking means without any rounding.
+
+    Digits come from whole-number division in three steps, each dividing the remainder of the one before:
+    millionths, then 18 more digits twice. Means over up to 10^18 rows so only compare equal if they are.
+    """
+    n = count.cast("decimal(18,0)")
+    left, parts = (total * 1_000_000).cast("decimal(38,0)"), []
+    for name in ("a", "b", "c"):
+        parts.append(F.call_function("div", left, n).alias(name))
+        left = ((left % n) * F.lit(10**18)).cast("decimal(38,0)")
+    return F.when(count > 0, F.struct(*parts))

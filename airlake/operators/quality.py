@@ -97,7 +97,7 @@ ROW_CHECKS = {
 
 
 def rule_flags(measurements: DataFrame, params: QualityParams = QualityParams()) -> DataFrame:
-    """Measurements with one boolean column per check, never NULL."""
+    """Measurements with one boolean column per check, never NULL; further columns are passed on."""
     seq = F.col("payload_seq")
     code = F.col("pollutant_code")
     per_instant = Window.partitionBy("run_id", "sensor_id", "ts_utc")
@@ -150,7 +150,7 @@ def rule_flags(measurements: DataFrame, params: QualityParams = QualityParams())
         "rule_duplicate_grain": dup_grain,
     }
     return windowed.select(
-        *MEASUREMENT_COLUMNS,
+        *measurements.columns,
         *[F.coalesce(checks[name], F.lit(False)).alias(name) for name in FLAGS],
     )
 
@@ -166,7 +166,7 @@ def tag(flags: DataFrame) -> DataFrame:
         F.array(*[F.when(_any(checks), F.lit(rule)) for rule, checks in RULE_CHECKS.items()])
     )
     reasons = F.when(F.size(failed) > 0, F.concat_ws(",", failed))
-    return flags.select(*MEASUREMENT_COLUMNS, reasons.alias("reject_reasons")).withColumn(
+    return flags.select(*[c for c in flags.columns if c not in FLAGS], reasons.alias("reject_reasons")).withColumn(
         "is_valid", F.col("reject_reasons").isNull()
     )
 

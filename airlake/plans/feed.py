@@ -17,6 +17,7 @@ from airlake.operators import monitoring, quality, warehouse
 from airlake.operators.normalize import local_time as _local_time
 from airlake.operators.normalize import normalize as _normalize
 from airlake.operators.runlog import run_summary as _run_summary
+from airlake.schemas import FACT_COLUMNS
 from airlake.session import prepare, stage
 from airlake.sources import payloads
 from airlake.sources.tables import Inputs
@@ -88,11 +89,12 @@ class CheckedFeed:
 
     @cached_property
     def new_sensors(self) -> DataFrame:
-        return warehouse.new_sensors(self.offered, self.inputs.gold_sensors)
+        """Members to add, written once: keys and facts both read them."""
+        return stage(self.spark, warehouse.new_sensors(self.offered, self.inputs.gold_sensors), "new_sensors")
 
     @cached_property
     def new_locations(self) -> DataFrame:
-        return warehouse.new_locations(self.offered, self.inputs.gold_locations)
+        return stage(self.spark, warehouse.new_locations(self.offered, self.inputs.gold_locations), "new_locations")
 
     @cached_property
     def dim_sensor(self) -> DataFrame:
@@ -102,7 +104,6 @@ class CheckedFeed:
     def dim_location(self) -> DataFrame:
         return self.inputs.gold_locations.unionByName(self.new_locations)
 
-
     @cached_property
     def flagged_rows(self) -> DataFrame:
         """Fact rows flagged as new or known, written once: inserts and counts both read them."""
@@ -113,6 +114,11 @@ class CheckedFeed:
     def inserted(self) -> DataFrame:
         return warehouse.new_facts(self.flagged_rows)
 
+    @cached_property
+    def facts(self) -> DataFrame:
+        """The fact table as it stands after loading this feed."""
+        return self.inputs.gold_facts.select(*FACT_COLUMNS).unionByName(self.inserted)
+
     @cached_property
     def load_counts(self) -> DataFrame:
         return warehouse.load_counts(self.flagged_rows, self.gate)
@@ -187,11 +193,6 @@ def quality_gate(spark: SparkSession, root: str) -> DataFrame:
     return CheckedFeed(spark, root).gate
 
 
-def quality_alerts(spark: SparkSession, root: str) -> DataFrame:
-    feed = CheckedFeed(spark, root)
-    return quality.quality_alerts(feed.report, feed.gate)
-
-
 # Load plan, computed without writing.
 
 def dim_date(spark: SparkSession, root: str) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from airlake.config import QualityParams
 from airlake.operators import quality, runlog, warehouse
 from airlake.plans.feed import CheckedFeed
-from airlake.session import new_output_dir, prepare
+from airlake.session import new_output_dir, prepare, stage
 from airlake.sources import payloads
 from airlake.sources.storage import Lake, Warehouse
 from airlake.sources.tables import Inputs, _exists
@@ -97,15 +97,20 @@ def ingest(
     prepare(spark)
     wh.create_missing()
     feed = CheckedFeed(spark, WarehouseInputs(runs, records, landed, wh), params)
-    parts = payloads.run_partition(feed.runs)
+    lake.write_bronze(feed.scanned, feed.runs, payloads.run_partition(feed.runs))
+    lake.write_failures(payloads.failed_runs(runs, landed), runs)
+    failures = lake.read_failures().join(runs.select("run_id").distinct(), "run_id", "left_semi")
+    return settle(feed, failures, lake, wh, plan_dir, load)
 
-    # Bronze, silver and quarantine: replaced per run, so re-applying is harmless.
-    lake.write_bronze(feed.scanned, feed.runs, parts)
+
+def settle(feed: CheckedFeed, failures: DataFrame | None, lake: Lake, wh: Warehouse, plan_dir: str, load: bool = True) -> Outcome:
+    """Write what the checks of a feed decide: silver, quarantine, the logs and, with ``load``, the warehouse."""
+    spark, params = feed.spark, feed.params
+    parts = payloads.run_partition(feed.runs)
+    # Silver and quarantine are replaced per run, so re-applying is harmless.
     valid, rejected = feed.split
     lake.write_silver(valid, parts)
     lake.write_quarantine(rejected, parts)
-    lake.write_failures(payloads.failed_runs(runs, landed))
-    failures = lake.read_failures().join(runs.select("run_id").distinct(), "run_id", "left_semi")
 
     report = feed.report
     rules = quality.rule_report(feed.counts)
@@ -114,10 +119,8 @@ def ingest(
         spark, plan_dir, "quality_log", lambda: runlog.quality_log_upsert(wh.read("quality_log"), rules, report)
     )
     wh.replace("quality_log", qlog)
-    alerts = quality.quality_alerts(report, gate).join(parts, "run_id").select(
-        "run_id", "conformity_pct", "n_rejected",
-        lake.quarantine_path(F.col("run_id"), F.col("year"), F.col("month"), F.col("day")).alias("quarantine_path"),
-    )
+    alerts = _located_alerts(report, gate, parts, lake)
+    lake.write_alerts(alerts)
     if not load:
         return Outcome(report, report, rules, None, None, alerts, failures)
 
@@ -160,6 +163,14 @@ def ingest(
     return Outcome(summary, report, rules, counts, inserted, alerts, failures)
 
 
+def _located_alerts(report: DataFrame, gate: DataFrame, parts: DataFrame, lake: Lake) -> DataFrame:
+    """Alerts with the run's quarantine folder; a run that failed for having no measurement has none."""
+    path = lake.quarantine_path(F.col("run_id"), F.col("year"), F.col("month"), F.col("day"))
+    return quality.quality_alerts(report, gate).join(parts, "run_id").select(
+        "run_id", "conformity_pct", "n_rejected", F.when(F.col("n_rejected") > 0, path).alias("quarantine_path")
+    )
+
+
 @dataclass
 class Workspace:
     """Lake and warehouse folders of one job, the warehouse seeded from a data folder."""
@@ -268,10 +279,19 @@ def failed_runs(spark: SparkSession, root: str) -> DataFrame:
     prepare(spark)
     inputs = Inputs(spark, root)
     lake = Lake(spark, os.path.join(new_output_dir(spark, "failed-runs"), "lake"))
-    lake.write_failures(payloads.failed_runs(inputs.feed_runs, inputs.landed_payloads))
+    lake.write_failures(payloads.failed_runs(inputs.feed_runs, inputs.landed_payloads), inputs.feed_runs)
     return lake.read_failures()
 
 
+def quality_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Runs that failed the gate. The list written beside their quarantined rows names each one's folder."""
+    feed, parts, lake = _lake_only(spark, root, "quality-alerts")
+    alerts = stage(spark, _located_alerts(feed.report, feed.gate, parts, lake), "alerts")
+    lake.write_quarantine(feed.split[1].join(alerts.select("run_id"), "run_id", "left_semi"), parts)
+    lake.write_alerts(alerts)
+    return alerts.select("run_id", "conformity_pct", "n_rejected")
+
+
 def silver_write(spark: SparkSession, root: str) -> DataFrame:
     """Write every run's valid rows to silver and return the files read back."""
     feed, parts, lake = _lake_only(spark, root, "silver")

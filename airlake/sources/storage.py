@@ -2,13 +2,15 @@
 
 Bronze holds one JSON array per run under ``run_date=<date>/run_id=<id>/``. Silver and
 quarantine hold typed Parquet under ``year=/month=/day=/run_id=`` of the run's date. A rerun
-replaces a run's folder through dynamic partition overwrite, so other runs are untouched.
+replaces a run's folder through dynamic partition overwrite, so other runs are untouched. What a rerun
+leaves without rows is set aside under ``replaced``, as is a table that gives way to a new version.
 Folder values are read back with fixed schemas, so month '03' stays text.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from airlake.schemas import FAILED_RUNS, LAKE_PARTITIONS, QUARANTINE, RECORD_FIELDS, SILVER, WAREHOUSE_TABLES
 from airlake.sources.payloads import payload_order
-from airlake.sources.tables import _exists, read_parquet
+from airlake.sources.tables import _exists, move, read_parquet
 
 BRONZE_SCHEMA = StructType.fromJson(
     {
@@ -56,6 +58,7 @@ class Lake:
         self.silver = os.path.join(root, "silver")
         self.quarantine = os.path.join(root, "quarantine")
         self.failed = os.path.join(root, "failed_runs")
+        self.alerts = os.path.join(root, "quality_alerts")
 
     # Bronze.
 
@@ -104,21 +107,28 @@ class Lake:
     # Silver and quarantine.
 
     def _write_layer(self, rows: DataFrame, partitions: DataFrame, path: str, schema: StructType) -> None:
-        """Replace the folder of every run in ``partitions`` that has rows now or had some before.
+        """Replace the folder of every run in ``partitions``; a run without rows is left without one.
 
-        Spark only replaces folders it writes rows to. A run that has lost all its rows since its
-        last attempt gets one row without any measurement, which ``_read_layer`` leaves out.
+        Spark only replaces folders it writes rows to, so those of runs that have lost all their rows are
+        set aside. Only this batch's runs are looked up, never the whole lake.
         """
         folders = partitions.select(*LAKE_PARTITIONS)
-        cols = [f.name for f in schema.fields]
-        out = rows.join(folders, "run_id").select(*cols)
-        if _exists(self.spark, path):
-            written = self.spark.read.schema(schema).parquet(path).select(*LAKE_PARTITIONS).distinct()
-            emptied = folders.join(written, LAKE_PARTITIONS, "left_semi").join(
-                rows.select("run_id").distinct(), "run_id", "left_anti"
-            )
-            out = out.unionByName(emptied, allowMissingColumns=True)
+        out = rows.join(folders, "run_id").select(*[f.name for f in schema.fields])
+        is_new = not _exists(self.spark, path)
         _dynamic_overwrite(_by_folder(out, ["run_id"]), LAKE_PARTITIONS).parquet(path)
+        if not is_new:
+            self._set_aside(
+                folders.join(rows.select("run_id").distinct(), "run_id", "left_anti").select(
+                    self._run_path(path, "run_id", "year", "month", "day")
+                )
+            )
+
+    def _set_aside(self, folders: DataFrame) -> None:
+        """Move those of the given folders that exist out of the way of readers."""
+        attempt = uuid.uuid4().hex[:12]
+        for (path,) in folders.collect():  # one short text for each run of the batch, at most
+            if _exists(self.spark, path):
+                move(self.spark, path, os.path.join(self.root, "replaced", attempt, os.path.relpath(path, self.root)))
 
     def write_silver(self, valid: DataFrame, partitions: DataFrame) -> None:
         """Valid rows per run; a run without valid rows writes nothing."""
@@ -128,8 +138,11 @@ class Lake:
         """Rejected rows with their reasons, in the silver layout."""
         self._write_layer(rejected, partitions, self.quarantine, QUARANTINE)
 
-    def write_failures(self, failures: DataFrame) -> None:
-        """List failed runs beside the quarantine; a run mended later keeps its entry."""
+    def write_failures(self, failures: DataFrame, runs: DataFrame) -> None:
+        """List the failed ones of ``runs`` beside the quarantine; a mended run loses its entry."""
+        mended = self.read_failures().select("run_id").join(runs.select("run_id"), "run_id", "left_semi")
+        mended = mended.join(failures.select("run_id"), "run_id", "left_anti")
+        self._set_aside(mended.select(F.concat(F.lit(self.failed + "/run_id="), folder_name(F.col("run_id")))))
         _dynamic_overwrite(_by_folder(failures, ["run_id"]), ["run_id"]).parquet(self.failed)
 
     def read_failures(self) -> DataFrame:
@@ -147,25 +160,31 @@ class Lake:
         if not _exists(self.spark, path):
             df = self.spark.createDataFrame([], schema)
         else:
-            df = self.spark.read.schema(schema).parquet(path).where("record_pos IS NOT NULL")
+            df = self.spark.read.schema(schema).parquet(path)
         if run_ids is None:
             return df
         if isinstance(run_ids, DataFrame):
             return df.join(run_ids.select("run_id").distinct(), "run_id", "left_semi")
         return df.where(F.col("run_id").isin(list(run_ids)))
 
-    def silver_path(self, run_id, year, month, day) -> F.Column:
-        return F.concat(
-            F.lit(self.silver + "/year="), year, F.lit("/month="), month, F.lit("/day="), day,
-            F.lit("/run_id="), folder_name(run_id),
-        )
+    def write_alerts(self, alerts: DataFrame) -> None:
+        """List the runs that failed the gate beside the quarantine, replaced run by run."""
+        _dynamic_overwrite(_by_folder(alerts, ["run_id"]), ["run_id"]).parquet(self.alerts)
 
-    def quarantine_path(self, run_id, year, month, day) -> F.Column:
+    @staticmethod
+    def _run_path(layer: str, run_id, year, month, day) -> Column:
+        run_id, year, month, day = (F.col(c) if isinstance(c, str) else c for c in (run_id, year, month, day))
         return F.concat(
-            F.lit(self.quarantine + "/year="), year, F.lit("/month="), month, F.lit("/day="), day,
+            F.lit(layer + "/year="), year, F.lit("/month="), month, F.lit("/day="), day,
             F.lit("/run_id="), folder_name(run_id),
         )
 
+    def silver_path(self, run_id, year, month, day) -> Column:
+        return self._run_path(self.silver, run_id, year, month, day)
+
+    def quarantine_path(self, run_id, year, month, day) -> Column:
+        return self._run_path(self.quarantine, run_id, year, month, day)
+
 
 class Warehouse:
     """The seven warehouse and log tables as Parquet folders under one root.
@@ -217,6 +236,22 @@ class Warehouse:
         """Overwrite a table with rows already written elsewhere (not read from this table)."""
         self._writer(name, staged, "overwrite").parquet(self.path(name))
 
+    def swap(self, name: str, rows: DataFrame) -> str | None:
+        """Put a whole new version in a table's place; return where the old one is kept, if any.
+
+        ``rows`` may read the table itself. They are written beside it first, and only when complete the two
+        change places. If that is interrupted, the old version still lies at ``<table>.old-...``.
+        """
+        path, version = self.path(name), uuid.uuid4().hex[:12]
+        self._writer(name, rows, "error").parquet(f"{path}.new-{version}")
+        old = f"{path}.old-{version}" if _exists(self.spark, path) else None
+        if old:
+            move(self.spark, path, old)
+        move(self.spark, f"{path}.new-{version}", path)
+        if name in self.PARTITIONS:
+            self.history = None  # the new version holds all facts
+        return old
+
     def create_missing(self) -> None:
         """Create each absent table empty, with its declared schema."""
         self.seed({})

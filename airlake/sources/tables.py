@@ -15,13 +15,26 @@ from pyspark.sql.types import StructType
 from airlake.schemas import INPUT_TABLES
 
 
+def _file_system(spark: SparkSession, path: str):
+    """Hadoop's path object and the file system that it lies on."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    hpath, fs = _file_system(spark, path)
     return fs.exists(hpath)
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder, making the folders above its new place."""
+    old, fs = _file_system(spark, source)
+    new, _ = _file_system(spark, target)
+    fs.mkdirs(new.getParent())
+    if not fs.rename(old, new):
+        raise OSError(f"cannot move {source} to {target}")
+
+
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Parquet with a fixed schema, columns cast to it; a typed empty frame when absent."""
     if not _exists(spark, path):
