@@ -1,7 +1,9 @@
 """Encoding of texts into the pieces of a SentencePiece model, and decoding back.
 
 An Aho-Corasick automaton over all pieces reads each text once; at every byte the chain of output
-links names the pieces that end there, and each relaxes the best score so far (Viterbi). Tasks
+links names the pieces that end there, and each relaxes the best score so far (Viterbi). The model's
+scores are the order in which it merges pieces, so a piece may only follow another if merging both
+together would keep the border between them; the best way then has the very pieces of the model. Tasks
 run the automaton over all distinct words of a chunk side by side.
 """
 
@@ -12,6 +14,7 @@ from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +27,9 @@ from airlake.sources.tables import table_path
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE, NEWLINE = 32, 10
 #: A byte that no piece covers is worth less than any way through real pieces.
-BYTE_SCORE = -1e6
+BYTE_SCORE = -1e12
+#: Borders remembered in a Python process; a later one takes the place of an earlier one.
+BORDER_BITS = 21
 
 
 @dataclass(frozen=True)
@@ -53,10 +58,58 @@ def read_vocabulary(model_file: str) -> Vocabulary:
     return Vocabulary(tuple(pieces), tuple(scores), tuple(byte_ids))
 
 
+class Borders:
+    """Whether the model, merging two pieces together, would keep the border between them."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        in_bytes = set(vocabulary.byte_ids)
+        named = [p and i not in in_bytes for i, p in enumerate(vocabulary.pieces)]
+        self.texts = [p.decode() if own else "" for p, own in zip(vocabulary.pieces, named, strict=True)]
+        self.rank = {t: -s for t, s in zip(self.texts, vocabulary.scores, strict=True) if t}
+        # Bytes, and the beginning of a word (number 0), never merge with anything.
+        self.free = np.array([not t for t in self.texts])
+        self.whole = np.array([not t or self._merged(t) for t in self.texts])
+        self.pairs = np.full(1 << BORDER_BITS, -1, np.int64)
+        self.kept = np.zeros(1 << BORDER_BITS, bool)
+
+    def _merged(self, text: str, border: int = 0) -> bool:
+        """Whether merging keeps the border; with none, whether it makes the text one piece."""
+        parts, rank = list(text), self.rank.get
+        waiting = [rank(a + b, np.inf) for a, b in pairwise(parts)]
+        while waiting and (least := min(waiting)) < np.inf:
+            i = waiting.index(least)
+            if i + 1 == border:
+                return False
+            parts[i] += parts.pop(i + 1)
+            del waiting[i]
+            border -= i + 1 < border
+            if i < len(waiting):
+                waiting[i] = rank(parts[i] + parts[i + 1], np.inf)
+            if i:
+                waiting[i - 1] = rank(parts[i - 1] + parts[i], np.inf)
+        return border > 0 or len(parts) == 1
+
+    def __call__(self, before: np.ndarray, after: np.ndarray) -> np.ndarray:
+        fits = self.whole[after] & (self.free[before] | self.free[after])
+        open_ = np.flatnonzero(self.whole[after] & ~fits)
+        pair = before[open_].astype(np.int64) << 32 | after[open_]
+        slot = (tb.mix(pair.view(np.uint64)) >> np.uint64(64 - BORDER_BITS)).astype(np.int64)
+        kept, new = self.kept[slot], np.flatnonzero(self.pairs[slot] != pair)
+        if len(new):
+            distinct, place = np.unique(pair[new], return_inverse=True)
+            texts = [(self.texts[p >> 32], self.texts[p & 0xFFFFFFFF]) for p in distinct.tolist()]
+            found = np.array([self._merged(a + b, len(a)) for a, b in texts])[place]
+            kept[new] = found
+            self.pairs[slot[new]], self.kept[slot[new]] = pair[new], found
+        fits[open_] = kept
+        return fits
+
+
 class Automaton:
     """Transitions, output links and piece tables as arrays, for many words at once."""
 
     def __init__(self, vocabulary: Vocabulary):
+        self.borders = Borders(vocabulary)
         children: list[dict[int, int]] = [{}]
         ends: dict[int, int] = {}
 
@@ -120,8 +173,10 @@ class Automaton:
             top, chosen = np.full(live, -np.inf), np.zeros(live, np.int32)
             while len(rows):
                 number = self.piece[node]
-                score = best[at[rows] - self.length[number]] + self.score[node]
+                start = at[rows] - self.length[number]
+                score = best[start] + self.score[node]
                 better = score > top[rows]
+                better[better] = self.borders(piece[start[better]], number[better])
                 top[rows[better]], chosen[rows[better]] = score[better], number[better]
                 node = self.other[node]
                 rows, node = rows[node > 0], node[node > 0]
