@@ -70,15 +70,15 @@ def _word_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def fit(
-    docs: DataFrame, grades: DataFrame, sample_per_grade: int = 1500, least_texts: int = 8,
-    penalty: float = 1e-5, steps: int = 1000,
+    docs: DataFrame, grades: DataFrame, sample_per_grade: int = 1500, doubt: float = 1.5,
+    penalty: float = 1e-3, steps: int = 1000,
 ) -> SeverityModel:
     """Fit on at most ``sample_per_grade`` labelled texts of each grade, drawn by id hash.
 
     ``grades`` has doc_id and an integer ``grade`` from 0; rows without either are left out.
-    Only features met in ``least_texts`` texts above grade 0, and there at least five times as
-    often as in grade 0, get a weight, so words that say nothing about toxicity add no noise to
-    long texts. Without labelled rows the model rates every text 0.
+    A feature's weight begins at the log-odds of meeting it in texts above grade 0, less ``doubt`` standard
+    errors. What few texts show so weighs little, and features that say nothing about toxicity get no
+    weight and add no noise to long texts. Without labelled rows the model rates every text 0.
     """
     known = grades.where("doc_id IS NOT NULL AND grade >= 0").select("doc_id", F.col("grade").cast("int"))
     top = known.agg(F.max("grade")).first()[0] or 0
@@ -105,14 +105,16 @@ def fit(
     high = np.bincount(feature[toxic], minlength=size)
     low = np.bincount(feature[~toxic], minlength=size)
     n_high, n_low = max(1, (grade > 0).sum()), max(1, (grade == 0).sum())
-    kept = np.flatnonzero((high >= least_texts) & (high / n_high > 5 * (low + 1) / n_low))
+    odds = np.log(np.maximum(high, 1) / n_high) - np.log((low + 1) / n_low)
+    odds -= doubt * np.sqrt(1 / np.maximum(high, 1) + 1 / (low + 1))
+    kept = np.flatnonzero((high > 0) & (odds > 0))
     place = np.full(size, -1)
     place[kept] = np.arange(len(kept))
     told = place[feature] >= 0
     row, share, feature = row[told], share[told], place[feature[told]]
 
     # Start from each feature's log-odds; few steps then bring the shared scale and the cuts in line.
-    weights = np.log((high[kept] / n_high) / ((low[kept] + 1) / n_low))
+    weights = odds[kept]
     cuts = 1.0 + np.arange(top)
     squares_w, squares_c = np.full(len(kept), 1e-8), np.full(top, 1e-8)
     at = np.arange(len(rows))
