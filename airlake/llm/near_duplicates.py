@@ -220,11 +220,15 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
 
 
 def one_of_each(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """``docs`` with one document of each class, the one whose id names the class."""
+    """``docs`` with one document of each class, the one whose id names the class.
+
+    A NULL text is a class of its own; empty texts are copies of each other. Any other columns are kept.
+    """
     classes = stage(docs.sparkSession, near_duplicates(docs, threshold), "classes")
     kept = classes.where("doc_id <=> class_id AND key <=> class_key")
-    ids = kept.select(F.col("doc_id").alias("_id"), F.col("key").alias("_key")).distinct()
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & text_key().eqNullSafe(F.col("_key"))
+    own_id, own_key = tb.unused("_id", docs.columns), tb.unused("_key", docs.columns)
+    ids = kept.select(F.col("doc_id").alias(own_id), F.col("key").alias(own_key)).distinct()
+    same = F.col("doc_id").eqNullSafe(F.col(own_id)) & text_key().eqNullSafe(F.col(own_key))
     rows = docs.join(ids, same, "left_semi")
     repeated = kept.groupBy("doc_id", "key").count().where("count > 1 AND key IS NOT NULL")
     return rows if repeated.isEmpty() else rows.dropDuplicates(["doc_id", "text"])

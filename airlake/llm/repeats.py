@@ -35,9 +35,12 @@ CORE = LENGTH - REACH + 1
 RUN = 64
 #: Positions that one anchor search handles at once; their numbers fit in ANCHOR_BITS.
 ANCHOR_BITS = 22
+#: Noncharacters in an order that no text has.
+OWN_REPLACEMENT = "\ufdd0\ufdd1\ufdd0"
 #: Middles with more different surroundings than this are counted window by window instead of
 #: sorted in one task; both ways are exact.
 SORTED_RUNS = 2_000
+SORT_TASKS = 2_000
 
 
 def _anchors(hashed: tb.RangeHash, first: int, last: int) -> np.ndarray:
@@ -275,12 +278,16 @@ def cut_texts(docs: DataFrame) -> DataFrame:
     )
     few = sides.where(F.col("variants") <= SORTED_RUNS)
     groups = few.count() // SORTED_RUNS + 1
-    by_suffix = few.groupBy(F.pmod(F.xxhash64("middle"), F.lit(groups))).applyInArrow(
+    # Few bytes take long to sort, so the groups are dealt to a fixed number of tasks, not one by size.
+    dealt = few.withColumn("part", F.pmod(F.xxhash64("middle"), F.lit(groups))).repartition(min(groups, SORT_TASKS), "part")
+    by_suffix = dealt.groupBy("part").applyInArrow(
         _repeated_starts, "middle bigint, whole bigint, starts bigint"
     )
     by_count = _counted_starts(sides.where(F.col("variants") > SORTED_RUNS))
     starts = repeated.union(by_suffix).union(by_count).groupBy("middle", "whole").agg(F.expr("bit_or(starts)").alias("starts"))
-    found = short.join(starts.where("starts <> 0"), ["middle", "whole"]).select("key", "start", "starts").distinct()
+    # A table of its own as well, so that Spark can split the join where one passage is very common.
+    starts = stage(spark, starts.where("starts <> 0"), "repeated-starts")
+    found = short.join(starts, ["middle", "whole"]).select("key", "start", "starts").distinct()
     found = found.groupBy("key").agg(F.collect_list(F.struct("start", "starts")).alias("runs"))
     return stage(
         spark,
@@ -295,24 +302,37 @@ def without_repeats(docs: DataFrame, cut: DataFrame | None = None) -> DataFrame:
 
     ``cut`` has key and kept of the texts that lose something, by default those of ``cut_texts``.
     A character of which a part is cut goes as a whole. ``n_chars`` follows where there is one.
+    NULL and empty texts stay as they are.
     """
-    cut = (cut_texts(docs) if cut is None else cut).select(F.col("key").alias("_key"), F.expr("kept").alias("_kept"))
-    whole = F.try_validate_utf8(F.col("_kept").cast("string"))
-    trimmed = F.regexp_replace(F.make_valid_utf8(F.col("_kept").cast("string")), "�", "")
-    text = F.when(F.col("_key").isNull(), F.col("text")).otherwise(F.coalesce(whole, trimmed))
-    rows = docs.join(cut, text_key() == F.col("_key"), "left").withColumn("text", text).select(docs.columns)
+    own_key, kept = tb.unused("_key", docs.columns), tb.unused("_kept", docs.columns)
+    cut = (cut_texts(docs) if cut is None else cut).select(F.col("key").alias(own_key), F.col("kept").alias(kept))
+    left = F.col(kept).cast("string")
+    # Replacement characters of the text itself are set apart from those that stand for cut characters.
+    apart = F.make_valid_utf8(F.replace(left, F.lit("\ufffd"), F.lit(OWN_REPLACEMENT)))
+    trimmed = F.replace(F.replace(apart, F.lit("\ufffd"), F.lit("")), F.lit(OWN_REPLACEMENT), F.lit("\ufffd"))
+    text = F.when(F.col(own_key).isNull(), F.col("text")).otherwise(F.coalesce(F.try_validate_utf8(left), trimmed))
+    rows = docs.join(cut, text_key() == F.col(own_key), "left").withColumn("text", text).select(docs.columns)
     return rows.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else rows
 
 
 def document_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """What every document loses: doc_id, n_bytes, n_removed, n_spans, kept_sha256."""
-    docs = spark.read.parquet(table_path(sf_dir, "documents"))
-    rows = docs.select(
-        "doc_id", text_key().alias("key"), F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
-        F.sha2(F.coalesce("text", F.lit("")), 256).alias("all_sha256"),
+    """What every document loses: doc_id, n_bytes, n_removed, n_spans, kept_sha256, text.
+
+    ``text`` is what is left; of a character that is cut in part, U+FFFD. The digest is of the exact bytes.
+    """
+    docs = spark.read.parquet(table_path(sf_dir, "documents")).select("doc_id", "text", text_key().alias("key"))
+    docs = docs.withColumn("n_bytes", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long"))
+    cut = cut_texts(docs)
+    # Only the keys are needed to tell the documents that stay whole, so their texts need no shuffle
+    # as long as the keys are few enough for Spark to send them to every task.
+    keys = stage(spark, cut.select("key"), "keys-of-cut-texts")
+    none = F.lit(0).cast("long")
+    whole = docs.join(keys, "key", "left_anti").select(
+        "doc_id", "n_bytes", none.alias("n_removed"), none.alias("n_spans"),
+        F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"), "text",
     )
-    cut = cut_texts(docs).select("key", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
-    return rows.join(cut, "key", "left").select(
-        "doc_id", "n_bytes", F.coalesce("n_removed", F.lit(0)).alias("n_removed"),
-        F.coalesce("n_spans", F.lit(0)).alias("n_spans"), F.coalesce("kept_sha256", "all_sha256").alias("kept_sha256"),
+    changed = docs.select("doc_id", "key", "n_bytes").join(cut, "key").select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"),
+        F.make_valid_utf8(F.col("kept").cast("string")).alias("text"),
     )
+    return whole.union(changed)

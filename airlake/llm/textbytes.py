@@ -6,13 +6,21 @@ memory follows the longest single text (about forty bytes per byte) and never th
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 
 CHUNK_BYTES = 1 << 21
 
+
+def unused(name: str, columns: Iterable[str]) -> str:
+    """``name``, made longer until no column is called so, whatever its case."""
+    taken = {c.lower() for c in columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
 _ODD_BASE = 0x9E3779B97F4A7C15
 _SHIFT = np.uint64(32)
 _FACTOR = np.uint64(0xD6E8FEB86659FD93)

@@ -7,6 +7,7 @@ import re
 
 import numpy as np
 import pytest
+import sentencepiece
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -145,6 +146,11 @@ def test_repeated_bytes_equal_brute_force(spark, monkeypatch, sorted_runs):
     for (number, text), rest in zip(rows, kept, strict=True):
         assert found.get(number, ((text or "").encode(),))[0] == rest
     after = by_id(repeats.without_repeats(table(spark, rows)), "text", "n_chars")
+    marked = [(1, f"\ufffd é{SHARED}é \ufffd", "k"), (2, f"ç{SHARED}à", "k"), (3, None, "k")]
+    clashing = spark.createDataFrame(marked, "doc_id long, text string, _key string").withColumn("_kept", F.lit(1))
+    trimmed = repeats.without_repeats(clashing)
+    # The letters behind the passage begin with the same byte, which is cut with it.
+    assert by_id(trimmed, "text", "_key", "_kept") == {1: ("\ufffd é \ufffd", "k", 1), 2: ("ç", "k", 1), 3: (None, "k", 1)}
     assert after[9] == ("", 0) and after[12] == (rows[-1][1], len(rows[-1][1])) and after[1] == (None, None)
 
 
@@ -199,25 +205,15 @@ def test_pieces_decode_to_the_same_texts(spark):
     assert pieces.encode(table(spark, []), vocabulary).count() == 0
 
 
-def best_score(vocabulary, text):
-    scores = {p: s for i, (p, s) in enumerate(zip(vocabulary.pieces, vocabulary.scores, strict=True)) if i not in vocabulary.byte_ids}
-    data, best = b" " + text.encode(), [0.0]
-    for end in range(1, len(data) + 1):
-        ways = [best[a] + scores[data[a:end]] for a in range(end) if data[a:end] in scores]
-        best.append(max([*ways, best[-1] + pieces.BYTE_SCORE] if data[end - 1 : end] not in scores else ways))
-    return best[-1]
-
-
-def test_runs_of_blanks_take_the_best_pieces(spark):
-    vocabulary = pieces.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], pieces.MODEL_FILE))
+def test_pieces_are_those_of_the_model(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], pieces.MODEL_FILE)
+    model = sentencepiece.SentencePieceProcessor(model_file=path)
     code = "def f(x):\n        if x:\n            return  1\n" + " " * 37 + "# end   "
-    texts = [(1, "a    b"), (2, code), (3, "   "), (4, "  a"), (5, "one two"), (6, " ")]
-    found = by_id(pieces.encode(table(spark, texts), vocabulary), "token_ids", "round_trip")
-    assert [vocabulary.pieces[i] for i in found[1][0]] == [b" a", b"   ", b" b"]
-    for number, text in texts:
-        ids, same = found[number]
-        score = sum(pieces.BYTE_SCORE if i in vocabulary.byte_ids else vocabulary.scores[i] for i in ids)
-        assert same and score == best_score(vocabulary, text)
+    texts = ["a    b", code, "   ", "  a", "one two", " ", LONG, "the" * 300, "x" * 900, "The 3,141 naïve cafés – 漢字!"]
+    texts += ["".join(rng.choices("abcdethe  éß漢1.\t", k=40)) for _ in range(300)]
+    found = by_id(pieces.encode(table(spark, enumerate(texts)), pieces.read_vocabulary(path)), "token_ids", "round_trip")
+    for number, text in enumerate(texts):
+        assert found[number] == (model.encode(text), True), text[:60]
 
 
 def test_toxic_words_are_learned_by_grade(spark):
@@ -234,6 +230,15 @@ def test_toxic_words_are_learned_by_grade(spark):
     assert toxicity.rate(docs.limit(0), toxicity.fit(docs.limit(0), grades)).count() == 0
 
 
+def test_few_toxic_texts_are_enough(spark):
+    """The word is made up to stand for an insult; eight labelled texts hold it."""
+    rows = [(i, prose(80) + " grumble" * (3 if i % 10 == 0 else 0)) for i in range(160)]
+    grades = spark.createDataFrame([(i, int(i % 10 == 0)) for i in range(80)], "doc_id long, grade int")
+    docs = table(spark, rows)
+    found = by_id(toxicity.rate(docs, toxicity.fit(docs, grades)), "severity")
+    assert [i for i, (severity,) in found.items() if severity >= toxicity.TOXIC_FROM] == list(range(0, 160, 10))
+
+
 def test_licence_notices_are_spanned(spark):
     notice = "This work is licensed under the GNU General Public License, version 3"
     rows = [(20, f"été {notice}. {prose(5)} Released under the MIT License."), (21, notice.replace("GNU ", "")), (22, "version 3")]
