@@ -321,18 +321,12 @@ def document_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
     ``text`` is what is left; of a character that is cut in part, U+FFFD. The digest is of the exact bytes.
     """
     docs = spark.read.parquet(table_path(sf_dir, "documents")).select("doc_id", "text", text_key().alias("key"))
-    docs = docs.withColumn("n_bytes", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long"))
-    cut = cut_texts(docs)
-    # Only the keys are needed to tell the documents that stay whole, so their texts need no shuffle
-    # as long as the keys are few enough for Spark to send them to every task.
-    keys = stage(spark, cut.select("key"), "keys-of-cut-texts")
-    none = F.lit(0).cast("long")
-    whole = docs.join(keys, "key", "left_anti").select(
-        "doc_id", "n_bytes", none.alias("n_removed"), none.alias("n_spans"),
-        F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"), "text",
+    # A merge join at every size: what is joined are texts, of which even few are too many to broadcast.
+    return docs.join(cut_texts(docs).hint("merge"), "key", "left").select(
+        "doc_id",
+        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        F.coalesce("n_removed", F.lit(0)).alias("n_removed"),
+        F.coalesce("n_spans", F.lit(0)).alias("n_spans"),
+        F.sha2(F.coalesce("kept", F.col("text").cast("binary"), F.lit(b"")), 256).alias("kept_sha256"),
+        F.when(F.col("kept").isNull(), F.col("text")).otherwise(F.make_valid_utf8(F.col("kept").cast("string"))).alias("text"),
     )
-    changed = docs.select("doc_id", "key", "n_bytes").join(cut, "key").select(
-        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"),
-        F.make_valid_utf8(F.col("kept").cast("string")).alias("text"),
-    )
-    return whole.union(changed)
