@@ -232,6 +232,8 @@ def build(docs: DataFrame, received: dict[str, str] | None = None, levels: int =
         own.alias("digest"),
         F.when(~same, leaf_digest(fields | changed)).alias("other"),
     )
+    # Written first, as finding the ranges for sorting reads the rows twice: texts are read and hashed once.
+    leaves = stage(spark, leaves, "manifest-leaves")
     languages = _grown(spark, _numbered(spark, leaves, ["doc_id", "digest"]), ["doc_id", "other"], levels)
     named = _roots(languages[-1]).select(F.lit("").alias("tree"), F.col("tree").alias("name"), "digest")
     subroots = stage(spark, _numbered(spark, named, ["name"]), "manifest-languages")
