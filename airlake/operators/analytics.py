@@ -34,12 +34,16 @@ def _interval(window: dt.timedelta) -> Column:
 
 
 def default_as_of(facts: DataFrame) -> dt.datetime | None:
-    """The latest fact instant, computed once (one column, partial/final max).
+    """The latest fact instant, computed once and searched for in the last day only.
 
-    It becomes a literal in the scope's filters, so Parquet statistics and date partitions
-    can skip old data; a subquery bound could not be pushed into the scan.
+    Paris dates never fall while UTC instants rise, so the greatest ``date_key`` holds it; rows
+    without a date are searched as well. The instant becomes a literal in the scope's filters, so
+    Parquet statistics and date partitions can skip old data; a subquery bound could not be pushed
+    into the scan.
     """
-    return facts.agg(F.max("ts_utc")).first()[0]
+    last_day = facts.agg(F.max("date_key")).first()[0]
+    latest = facts if last_day is None else facts.where((F.col("date_key") >= last_day) | F.col("date_key").isNull())
+    return latest.agg(F.max("ts_utc")).first()[0]
 
 
 def _as_of_column(facts: DataFrame, as_of) -> Column:

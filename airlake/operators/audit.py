@@ -71,12 +71,27 @@ def _extra_rows(df: DataFrame, keys: list[str]) -> Column:
     )
 
 
-def _count_where(df: DataFrame, cond: Column) -> Column:
-    return df.agg(F.count_if(cond).cast("bigint")).scalar()
-
-
-def _orphans(facts: DataFrame, dim: DataFrame, key: str) -> Column:
-    return facts.select(key).join(dim.select(key), key, "left_anti").agg(F.count(F.lit(1))).scalar()
+def _fact_checks(facts: DataFrame, sensors: DataFrame, locations: DataFrame) -> DataFrame:
+    """References and NOT NULL columns of the facts, counted in one pass: one column per constraint.
+
+    Facts are counted by sensor and location first, so the dimensions join a small table and a
+    busy sensor costs no more than others.
+    """
+    pollutants = [k for k, _, _, _ in POLLUTANTS]
+    has_null = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in facts.columns if c != "run_id"])
+    pairs = facts.groupBy("sensor_key", "location_key").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.coalesce(~F.col("pollutant_key").isin(*pollutants), F.lit(True))).alias("n_pollutant"),
+        F.count_if(has_null).alias("n_null"),
+    )
+    for dim, key, known in ((sensors, "sensor_key", "has_sensor"), (locations, "location_key", "has_location")):
+        pairs = pairs.join(dim.select(key).distinct().withColumn(known, F.lit(True)), key, "left")
+    return pairs.agg(
+        F.sum(F.when(F.col("has_sensor").isNull(), F.col("n"))).alias("fact_sensor_fk"),
+        F.sum(F.when(F.col("has_location").isNull(), F.col("n"))).alias("fact_location_fk"),
+        F.sum("n_pollutant").alias("fact_pollutant_fk"),
+        F.sum("n_null").alias("fact_not_null"),
+    )
 
 
 def integrity_audit(
@@ -88,26 +103,16 @@ def integrity_audit(
     quality_log: DataFrame,
 ) -> DataFrame:
     """One row per declared constraint with its number of violations, 0 when it holds."""
-    keys = [k for k, _, _, _ in POLLUTANTS]
-    not_null = reduce(
-        lambda a, b: a | b, [F.col(c).isNull() for c in facts.columns if c != "run_id"]
-    )
     checks: list[tuple[str, Column]] = [
         ("fact_pk", _extra_rows(facts, ["measure_id"])),
-        ("fact_sensor_fk", _orphans(facts, sensors, "sensor_key")),
-        ("fact_location_fk", _orphans(facts, locations, "location_key")),
-        ("fact_pollutant_fk", _count_where(facts, F.coalesce(~F.col("pollutant_key").isin(*keys), F.lit(True)))),
-        ("fact_not_null", _count_where(facts, not_null)),
         ("sensor_unique", _extra_rows(sensors, ["sensor_key"]) + _extra_rows(sensors, ["sensor_id"])),
         ("location_unique", _extra_rows(locations, ["location_key"]) + _extra_rows(locations, ["location_id"])),
         ("ingestion_log_unique", _extra_rows(ingestion_log, ["run_id"])),
         ("quality_log_unique", _extra_rows(quality_log, ["run_id", "rule"])),
     ]
-    one = spark.range(1)
+    keys = spark.range(1).select(*[count.alias(name) for name, count in checks])
+    rows = _fact_checks(facts, sensors, locations)
     return reduce(
         lambda a, b: a.unionByName(b),
-        [
-            one.select(F.lit(name).alias("constraint_name"), F.coalesce(v, F.lit(0)).cast("bigint").alias("n_violations"))
-            for name, v in checks
-        ],
-    )
+        [counts.unpivot([], counts.columns, "constraint_name", "n_violations") for counts in (keys, rows)],
+    ).withColumn("n_violations", F.coalesce("n_violations", F.lit(0)).cast("bigint"))

@@ -49,7 +49,8 @@ def dashboard_kpis(spark: SparkSession, root: str) -> DataFrame:
 
 
 def api_summary(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.api_summary(scope(spark, root, DAY), scope(spark, root, WEEK))
+    as_of = analytics.default_as_of(_tables(spark, root).gold_facts)
+    return analytics.api_summary(scope(spark, root, DAY, as_of), scope(spark, root, WEEK, as_of))
 
 
 def hourly_profile(spark: SparkSession, root: str) -> DataFrame:

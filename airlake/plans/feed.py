@@ -42,7 +42,8 @@ class CheckedFeed:
 
     @cached_property
     def landed(self) -> DataFrame:
-        return self.inputs.landed_payloads
+        """Landed files by element, parsed and written once: run list, scan and failures read them."""
+        return stage(self.spark, payloads.split_files(self.inputs.landed_payloads), "landed_files")
 
     @cached_property
     def runs(self) -> DataFrame:

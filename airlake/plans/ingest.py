@@ -98,7 +98,7 @@ def ingest(
     wh.create_missing()
     feed = CheckedFeed(spark, WarehouseInputs(runs, records, landed, wh), params)
     lake.write_bronze(feed.scanned, feed.runs, payloads.run_partition(feed.runs))
-    lake.write_failures(payloads.failed_runs(runs, landed), runs)
+    lake.write_failures(payloads.failed_runs(runs, feed.landed), runs)
     failures = lake.read_failures().join(runs.select("run_id").distinct(), "run_id", "left_semi")
     return settle(feed, failures, lake, wh, plan_dir, load)
 
@@ -379,7 +379,7 @@ def bronze_replay(spark: SparkSession, root: str) -> DataFrame:
     lake.write_bronze(feed.scanned, feed.runs, parts)
     lake.write_silver(feed.split[0], parts)
     lake.write_quarantine(feed.split[1], parts)
-    checked = payloads.payload_validation(landed)
+    checked = payloads.payload_validation(feed.landed)
     files = checked.groupBy("run_id").agg(
         F.count(F.lit(1)).alias("n_files"),
         F.count_if(F.col("status") == payloads.STATUS_CORRUPT).alias("n_corrupt"),

@@ -64,36 +64,43 @@ def _record(element: Column) -> Column:
     return record.withField("sensordatavalues", values)
 
 
+def split_files(landed: DataFrame) -> DataFrame:
+    """Landed files as run_id, file_id, shard, sound and elements: the parsing that every scan needs.
+
+    ``sound`` says whether the file is a JSON array; only then it has elements. All functions on
+    landed files also take this table, so a job that reads the files more than once can write it
+    once and spare the rest of the parsing.
+    """
+    if "elements" in landed.columns:
+        return landed
+    sound = _is_json_array(F.col("payload"))
+    return landed.select(
+        "run_id", "file_id", "shard", sound.alias("sound"), F.when(sound, _elements(F.col("payload"))).alias("elements")
+    )
+
+
 def payload_validation(landed: DataFrame) -> DataFrame:
     """One row per landed file: 'ok', 'empty' or 'corrupt', and its number of object elements."""
-    elements = _elements(F.col("payload"))
-    valid = _is_json_array(F.col("payload"))
     status = (
-        F.when(~valid, F.lit(STATUS_CORRUPT))
-        .when(F.size(elements) == 0, F.lit(STATUS_EMPTY))
+        F.when(~F.col("sound"), F.lit(STATUS_CORRUPT))
+        .when(F.size("elements") == 0, F.lit(STATUS_EMPTY))
         .otherwise(F.lit(STATUS_OK))
     )
-    n_records = F.when(valid, F.size(F.filter(elements, lambda x: x["is_object"])).cast("bigint"))
-    return landed.select("file_id", "run_id", "shard", status.alias("status"), n_records.alias("n_records"))
+    n_records = F.when(F.col("sound"), F.size(F.filter("elements", lambda x: x["is_object"])).cast("bigint"))
+    return split_files(landed).select("file_id", "run_id", "shard", status.alias("status"), n_records.alias("n_records"))
 
 
 def corrupt_run_ids(landed: DataFrame) -> DataFrame:
     """Runs with at least one landed file that is not a JSON array."""
-    return (
-        landed.where(~_is_json_array(F.col("payload")))
-        .select("run_id")
-        .distinct()
-    )
+    return split_files(landed).where(~F.col("sound")).select("run_id").distinct()
 
 
 def failed_runs(runs: DataFrame, landed: DataFrame) -> DataFrame:
     """Runs with a corrupt landed file: how many files landed, and which of them are corrupt."""
-    corrupt = F.when(~_is_json_array(F.col("payload")), F.col("file_id"))
-    files = landed.select("run_id", corrupt.alias("corrupt"), (~_is_json_array(F.col("payload"))).alias("bad"))
-    per_run = files.groupBy("run_id").agg(
+    per_run = split_files(landed).groupBy("run_id").agg(
         F.count(F.lit(1)).alias("n_files"),
-        F.sort_array(F.collect_list("corrupt")).alias("corrupt_files"),
-        F.max("bad").alias("failed"),
+        F.sort_array(F.collect_list(F.when(~F.col("sound"), F.col("file_id")))).alias("corrupt_files"),
+        F.max(~F.col("sound")).alias("failed"),
     )
     return runs.select("run_id", "run_ts").join(per_run.where("failed").drop("failed"), "run_id")
 
@@ -109,8 +116,9 @@ def records_from_files(landed: DataFrame) -> DataFrame:
     ``record_pos`` is the element's 0-based index in its file; non-object elements give no row.
     """
     return (
-        landed.where(_is_json_array(F.col("payload")))
-        .select("run_id", "file_id", "shard", F.posexplode(_elements(F.col("payload"))).alias("pos", "element"))
+        split_files(landed)
+        .where("sound")
+        .select("run_id", "file_id", "shard", F.posexplode("elements").alias("pos", "element"))
         .where("element.is_object")
         .select(
             "run_id",
