@@ -8,6 +8,7 @@ An item that occurs with at most k errors contains at least one of its k + 1 pie
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import ahocorasick
 import pyarrow as pa
@@ -57,7 +58,7 @@ def nearest(pattern: str, text: str) -> tuple[int, int]:
 class ItemSearch:
     """Search for a block of items, each with an error budget in proportion to its length."""
 
-    def __init__(self, items: list[tuple[int, str]], error_rate: float):
+    def __init__(self, items: tuple[tuple[int, str], ...], error_rate: float):
         self.items = [(number, folded(text)) for number, text in items]
         self.budgets = [int(len(text) * error_rate) for _, text in self.items]
         pieces: dict[str, list[tuple[int, int]]] = {}
@@ -97,13 +98,19 @@ class ItemSearch:
         return [(self.items[row][0], *found) for row, found in sorted(best.items())]
 
 
-def _item_blocks(items: DataFrame) -> Iterator[list[tuple[int, str]]]:
+@lru_cache(maxsize=1)
+def _search(items: tuple[tuple[int, str], ...], error_rate: float) -> ItemSearch:
+    """The search for a block, built once in each Python process and not again for every task."""
+    return ItemSearch(items, error_rate)
+
+
+def _item_blocks(items: DataFrame) -> Iterator[tuple[tuple[int, str], ...]]:
     """The different items that have a text, in blocks of about BLOCK_CHARS characters."""
     known = items.where("item_id IS NOT NULL AND trim(text) <> ''").select("item_id", "text").distinct()
     blocks = int((known.agg(F.sum(F.length("text"))).first()[0] or 0) // BLOCK_CHARS) + 1
     for block in range(blocks):
         rows = known.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()
-        yield [(r.item_id, r.text) for r in rows]
+        yield tuple((r.item_id, r.text) for r in rows)
 
 
 def matches(docs: DataFrame, items: DataFrame, error_rate: float = 0.05) -> DataFrame:
@@ -120,7 +127,7 @@ def matches(docs: DataFrame, items: DataFrame, error_rate: float = 0.05) -> Data
         shared = docs.sparkSession.sparkContext.broadcast(block)
 
         def scan(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            search = ItemSearch(shared.value, error_rate)
+            search = _search(shared.value, error_rate)
             for batch in batches:
                 hits = [(i, *hit) for i, text in enumerate(batch["text"]) for hit in search.find(text.as_py())]
                 columns = list(zip(*hits, strict=True)) or [()] * 5
@@ -146,7 +153,7 @@ def without_items(docs: DataFrame, items: DataFrame, error_rate: float = 0.05) -
         shared = docs.sparkSession.sparkContext.broadcast(block)
 
         def keep(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            search = ItemSearch(shared.value, error_rate)
+            search = _search(shared.value, error_rate)
             for batch in batches:
                 yield batch.filter(pa.array([not search.find(text.as_py()) for text in batch["text"]], pa.bool_()))
 
