@@ -98,14 +98,15 @@ def top_products(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
     )
     buckets = bucketed.groupBy("bucket", "dims").agg(F.max("norm").alias("longest"))
     first = F.row_number().over(Window.partitionBy("dims").orderBy(F.col("longest").desc(), "bucket")) == 1
-    buckets = buckets.select("bucket", "dims", first.alias("first"))
+    buckets = buckets.select("bucket", "dims", "longest", first.alias("first"))
 
     def searched(which: Column, asked: DataFrame) -> DataFrame:
-        """Every query against the buckets of its dimension, in blocks of bounded size."""
-        chosen = buckets.where(which).select("bucket", "dims")
-        sides = chosen.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+        """Queries against the buckets that may beat their ``least``, in blocks of bounded size."""
+        chosen = buckets.where(which).select("bucket", "dims", "longest")
+        sides = chosen.drop("longest").withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
         rows = bucketed.join(sides, ["bucket", "dims"]).select("block", "bucket", "dims", "vec_id", "norm", "vector")
-        wanted = asked.join(chosen, "dims")
+        reach = F.col("norm") * F.col("longest") * (1 + 1e-9)
+        wanted = asked.join(chosen, "dims").where(F.col("least").isNull() | (reach >= F.col("least")))
         # New names for the columns, as both sides come from the same table.
         wanted = wanted.select([F.col(c).alias(c) for c in ("block", "bucket", "dims", "vec_id", "norm", "vector", "least")])
         keys = ("block", "bucket", "dims")
