@@ -21,10 +21,12 @@ from airlake.sources.tables import table_path
 
 FEATURE_BITS = 17
 AFFIX_BYTES = (1, 2, 3, 4)
-#: Words in one chain. Longer texts are labelled in several chains, so that no task loops over
-#: a whole book word by word.
+#: Words that one chain labels. Longer texts take several chains, so that no task loops over a
+#: whole book word by word.
 CHAIN_WORDS = 256
-#: The same for fitting, where texts are strung together from short pieces anyway.
+#: Words that a chain also reads on either side, so that those at its ends have their neighbours.
+OVERLAP_WORDS = 32
+#: Words in one chain for fitting, where texts are strung together from short pieces anyway.
 FITTED_CHAIN_WORDS = 64
 UNDETERMINED = "und"
 #: Parts in which the rows for fitting are picked before the last choice.
@@ -56,7 +58,7 @@ def _word_features(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tu
     return (features & np.uint64((1 << FEATURE_BITS) - 1)).astype(np.int64), bounds
 
 
-def _chains(offsets: np.ndarray, longest: int = CHAIN_WORDS) -> tuple[np.ndarray, np.ndarray]:
+def _chains(offsets: np.ndarray, longest: int) -> tuple[np.ndarray, np.ndarray]:
     """Starts and lengths of the chains of each text, the longest first."""
     n = np.diff(offsets)
     pieces = -(-n // longest)
@@ -90,6 +92,21 @@ def _forward_backward(
     return both / both.sum(axis=1, keepdims=True), expected
 
 
+def _word_languages(emission: np.ndarray, transitions: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Language probabilities of every word, from overlapping chains that each keep their inner part."""
+    n = np.diff(offsets)
+    pieces = -(-n // CHAIN_WORDS)
+    text = np.repeat(np.arange(len(n)), pieces)
+    first = tb.ragged(np.zeros(len(n), np.int64), pieces) * CHAIN_WORDS + offsets[text]
+    last = np.minimum(first + CHAIN_WORDS, offsets[text + 1])
+    low = np.maximum(first - OVERLAP_WORDS, offsets[text])
+    lengths = np.minimum(last + OVERLAP_WORDS, offsets[text + 1]) - low
+    starts = np.cumsum(lengths) - lengths
+    order = np.argsort(-lengths, kind="stable")
+    found, _ = _forward_backward(emission[tb.ragged(low, lengths)], transitions, starts[order], lengths[order])
+    return found[tb.ragged(starts + first - low, last - first)]
+
+
 def _windows(words: int):
     """One stretch of at most ``words`` words from each text, placed by the text's own hash."""
 
@@ -198,7 +215,8 @@ def label(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     ``score`` is the mean probability of the predicted language over the text's words;
     ``lang_words`` counts the words most probably in each language, which shows mixed texts.
-    A NULL text or one without a letter is ``und`` with score 0. Repeated rows are all kept;
+    A NULL text or one without a letter is ``und`` with score 0. Equal probabilities go to the
+    language that comes first by name. Repeated rows are all kept;
     other columns of ``docs`` are not read.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
@@ -220,7 +238,7 @@ def label(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 _, once, place = np.unique(tb.RangeHash(part)(starts, ends), return_index=True, return_inverse=True)
                 features, edges = _word_features(part, starts[once], ends[once])
                 emission = tb.per_text(model.weights[features], edges)[place]
-                found, _ = _forward_backward(emission, model.transitions, *_chains(offsets))
+                found = _word_languages(emission, model.transitions, offsets)
                 n = np.diff(offsets)
                 mean = tb.per_text(found, offsets) / np.maximum(n, 1)[:, None]
                 best[first:last] = np.where(n > 0, mean.argmax(axis=1), k)
