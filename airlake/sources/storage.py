@@ -71,15 +71,19 @@ class Lake:
             .select("run_id", "run_date", F.size(F.from_json("value", "array<string>")).cast("bigint").alias("n_records"))
         )
 
-    def write_bronze(self, scanned: DataFrame, runs: DataFrame, partitions: DataFrame) -> None:
+    def write_bronze(
+        self, scanned: DataFrame, runs: DataFrame, partitions: DataFrame, compression: str = "gzip"
+    ) -> None:
         """Write each run's snapshot as one JSON array in payload order.
 
         ``runs`` are the runs to archive, including those without records (written as ``[]``).
         A run's records are gathered into its one file, so a file holds one snapshot, never more.
+        Snapshots name every field in every record, so files are compressed to about a tenth.
         """
         order = F.struct(*[c.alias(f"o{i}") for i, c in enumerate(payload_order())])
-        per_run = scanned.groupBy("run_id").agg(
-            F.array_sort(F.collect_list(F.struct(order.alias("o"), F.struct(*RECORD_FIELDS).alias("r")))).alias("items")
+        record = F.to_json(F.struct(*RECORD_FIELDS), {"ignoreNullFields": "false"})
+        per_run = scanned.select("run_id", order.alias("o"), record.alias("r")).groupBy("run_id").agg(
+            F.sort_array(F.collect_list(F.struct("o", "r"))).alias("items")
         )
         files = (
             runs.select("run_id")
@@ -88,12 +92,11 @@ class Lake:
             .select(
                 "run_id",
                 "run_date",
-                F.coalesce(
-                    F.to_json(F.transform("items", lambda x: x["r"]), {"ignoreNullFields": "false"}), F.lit("[]")
-                ).alias("value"),
+                F.concat(F.lit("["), F.coalesce(F.array_join("items.r", ","), F.lit("")), F.lit("]")).alias("value"),
             )
         )
-        _dynamic_overwrite(files.select("value", "run_date", "run_id"), ["run_date", "run_id"]).text(self.bronze)
+        writer = _dynamic_overwrite(files.select("value", "run_date", "run_id"), ["run_date", "run_id"])
+        writer.option("compression", compression).text(self.bronze)
 
     def read_bronze(self) -> DataFrame:
         """Archived files: value (the JSON array), run_date, run_id."""

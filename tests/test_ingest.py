@@ -1,6 +1,7 @@
 """The whole ingestion on a small hand-built feed: outcomes, replay, retry, logs and the lake."""
 
 import datetime as dt
+import gzip
 import json
 import os
 import tempfile
@@ -66,6 +67,18 @@ def test_outcomes_replay_and_retry(spark):
     assert details == {"good": 100.0, "bad": 33.33, "again": 100.0}
 
 
+def test_archive_is_compressed_and_reads_as_one_array(spark):
+    runs, recs, landed, lake, wh, root = _setup(spark)
+    ingest(spark, runs, recs, landed, lake, wh, os.path.join(root, "p1"))
+    files = [os.path.join(at, f) for at, _, fs in os.walk(lake.bronze) for f in fs if f.startswith("part-")]
+    assert len(files) == 3
+    counts = {}
+    for path in files:
+        with gzip.open(path, "rt", encoding="utf-8") as f:
+            counts[os.path.basename(os.path.dirname(path))] = len(json.load(f))
+    assert counts == {"run_id=good": 2, "run_id=bad": 3, "run_id=again": 2}
+
+
 def test_lake_layout_and_bronze_round_trip(spark):
     runs, recs, landed, lake, wh, root = _setup(spark)
     ingest(spark, runs, recs, landed, lake, wh, os.path.join(root, "p1"))
