@@ -2,9 +2,9 @@
 
 Every rule sees all measurements of its run, including rows another rule rejects, so the flags
 are computed side by side on the unfiltered run. Rules that look at other rows of the run use
-two window shuffles: one on (run, sensor, instant) serves both the PM pair rule and the repeated
-grain rule, one on (run, measure id) serves the repeated id rule. The window partitions are
-bounded by one run's rows, never by the whole history.
+windows on (run, sensor, instant) for the PM pair and the repeated grain, and on (run, measure id)
+for the repeated id. Rows are dealt out by run once, which serves both windows. The window
+partitions are bounded by one run's rows, never by the whole history.
 """
 
 from __future__ import annotations
@@ -97,7 +97,10 @@ ROW_CHECKS = {
 
 
 def rule_flags(measurements: DataFrame, params: QualityParams = QualityParams()) -> DataFrame:
-    """Measurements with one boolean column per check, never NULL; further columns are passed on."""
+    """Measurements with one boolean column per check, never NULL; further columns are passed on.
+
+    All rows of a run come out in one partition.
+    """
     seq = F.col("payload_seq")
     code = F.col("pollutant_code")
     per_instant = Window.partitionBy("run_id", "sensor_id", "ts_utc")
@@ -120,7 +123,7 @@ def rule_flags(measurements: DataFrame, params: QualityParams = QualityParams())
         .otherwise(first_of_code["P2"])
     )
 
-    with_seq = measurements.withColumn("payload_seq", payload_seq())
+    with_seq = measurements.repartition("run_id").withColumn("payload_seq", payload_seq())
     windowed = with_seq.select(
         "*",
         last_p1.alias("last_p1"),

@@ -113,12 +113,13 @@ class Lake:
         """Replace the folder of every run in ``partitions``; a run without rows is left without one.
 
         Spark only replaces folders it writes rows to, so those of runs that have lost all their rows are
-        set aside. Only this batch's runs are looked up, never the whole lake.
+        set aside. Only this batch's runs are looked up, never the whole lake. The checks leave the rows of
+        a run together, so they are written from where they lie; scattered ones would give a run more files.
         """
         folders = partitions.select(*LAKE_PARTITIONS)
         out = rows.join(folders, "run_id").select(*[f.name for f in schema.fields])
         is_new = not _exists(self.spark, path)
-        _dynamic_overwrite(_by_folder(out, ["run_id"]), LAKE_PARTITIONS).parquet(path)
+        _dynamic_overwrite(out, LAKE_PARTITIONS).parquet(path)
         if not is_new:
             self._set_aside(
                 folders.join(rows.select("run_id").distinct(), "run_id", "left_anti").select(

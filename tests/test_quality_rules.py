@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from airlake.operators.normalize import normalize
-from airlake.operators.quality import quality_report, reject_reasons, rule_report, run_counts
+from airlake.operators.quality import quality_report, reject_reasons, rule_flags, rule_report, run_counts
 from airlake.sources.payloads import payload_scan, sound_runs
 from tests.helpers import feed, record
 
@@ -76,3 +76,18 @@ def test_rules_do_not_depend_on_partitioning(spark):
     a = sorted((r["record_pos"], r["reject_reasons"] or "") for r in tagged.collect())
     b = sorted((r["record_pos"], r["reject_reasons"] or "") for r in again.collect())
     assert a == b
+
+
+def test_rows_of_a_run_stay_together(spark):
+    """Both windows share one shuffle, by run, so later writes need none."""
+    names = [f"run-{i}" for i in range(6)]
+    rows = [record(i, i, "P2", "7") for i in range(40)]
+    runs, recs, landed = feed(spark, [(n, RUN_TS) for n in names], {n: rows for n in names})
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        flagged = rule_flags(normalize(payload_scan(runs, recs, landed))).withColumn("part", F.spark_partition_id())
+        places = flagged.select("run_id", "part").distinct().collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sorted(r["run_id"] for r in places) == names
+    assert len({r["part"] for r in places}) > 1
