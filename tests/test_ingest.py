@@ -7,6 +7,7 @@ import os
 import tempfile
 
 from airlake.config import QualityParams
+from airlake.operators.normalize import normalize
 from airlake.plans.ingest import ingest
 from airlake.sources.payloads import payload_scan, records_from_files
 from airlake.sources.storage import Lake, Warehouse
@@ -79,6 +80,14 @@ def test_archive_is_compressed_and_reads_as_one_array(spark):
     assert counts == {"run_id=good": 2, "run_id=bad": 3, "run_id=again": 2}
 
 
+def test_ingestion_hands_on_all_its_measurements(spark):
+    runs, recs, landed, lake, wh, root = _setup(spark)
+    found = ingest(spark, runs, recs, landed, lake, wh, os.path.join(root, "p1")).measurements
+    expected = normalize(payload_scan(runs, recs, landed))
+    assert found.columns == expected.columns
+    assert sorted(map(str, found.collect())) == sorted(map(str, expected.collect()))
+
+
 def test_lake_layout_and_bronze_round_trip(spark):
     runs, recs, landed, lake, wh, root = _setup(spark)
     ingest(spark, runs, recs, landed, lake, wh, os.path.join(root, "p1"))
