@@ -183,6 +183,23 @@ def test_repeated_passages_of_over_50_words_are_cut(spark):
     assert passages.cut_texts(table(spark, [])).count() == 0
 
 
+def test_ends_of_passages_are_found_by_suffix_order_and_by_counting(spark, monkeypatch):
+    words = prose(120).split()
+    rows = [(i, f"{prose(5)} {' '.join(words[i : i + 60 + i % 7])} {prose(5)}") for i in range(25)]
+    wanted = sorted(without_passages_by_brute_force([t for _, t in rows]))
+    for most in (2_000, 1):
+        monkeypatch.setattr(passages, "SORTED_RUNS", most)
+        after = corpus_pipeline.cut_repeats(spark, table(spark, rows), "").collect()
+        assert sorted(r.text for r in after) == wanted
+        assert passages.cut_texts(table(spark, rows)).count() == len(set(wanted) - {t for _, t in rows})
+
+
+def test_repeated_starts_are_those_of_equal_windows():
+    before, after = [[1, 2, 3], [0, 2, 3], [1, 2, 3]], [[4, 5], [4, 5, 6], [4, 5]]
+    # Windows of four symbols around the middles 7, 7 and 8.
+    assert suffixes.repeated_starts([7, 7, 8], before, after, 4, 10).tolist() == [0b110, 0b0110, 0]
+
+
 def test_benchmark_items_are_found_with_errors(spark):
     item = prose(30)
     wrong = item[:40] + "#" + item[41:90] + item[92:]
