@@ -5,10 +5,14 @@ import gzip
 import json
 import os
 import tempfile
+import threading
+
+import pytest
 
 from airlake.config import QualityParams
 from airlake.operators.normalize import normalize
 from airlake.plans.ingest import ingest
+from airlake.session import together
 from airlake.sources.payloads import payload_scan, records_from_files
 from airlake.sources.storage import Lake, Warehouse
 from airlake.streaming.ingest_stream import IngestStream
@@ -68,6 +72,23 @@ def test_outcomes_replay_and_retry(spark):
     assert details == {"good": 100.0, "bad": 33.33, "again": 100.0}
 
 
+def test_independent_steps_run_at_the_same_time(spark):
+    meeting = threading.Barrier(2)
+    ended = []
+
+    def fail():
+        meeting.wait(60)
+        raise ValueError("made up for the test")
+
+    def count():
+        meeting.wait(60)
+        ended.append(spark.range(5).count())
+
+    with pytest.raises(ValueError):
+        together(spark, fail, count)
+    assert ended == [5]
+
+
 def test_archive_is_compressed_and_reads_as_one_array(spark):
     runs, recs, landed, lake, wh, root = _setup(spark)
     ingest(spark, runs, recs, landed, lake, wh, os.path.join(root, "p1"))
