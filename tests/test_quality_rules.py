@@ -1,11 +1,14 @@
 """The five rules on one hand-built run covering each edge of each rule."""
 
 import datetime as dt
+from types import SimpleNamespace
 
 from pyspark.sql import functions as F
 
+from airlake import session
 from airlake.operators.normalize import normalize
 from airlake.operators.quality import quality_report, reject_reasons, rule_flags, rule_report, run_counts
+from airlake.plans.feed import CheckedFeed
 from airlake.sources.payloads import payload_scan, sound_runs
 from tests.helpers import feed, record
 
@@ -91,3 +94,23 @@ def test_rows_of_a_run_stay_together(spark):
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert sorted(r["run_id"] for r in places) == names
     assert len({r["part"] for r in places}) > 1
+
+
+def test_tasks_hold_few_rows_however_well_they_compress(spark, monkeypatch):
+    """Sorting a run's rows must not spill, so tasks are sized by rows and not by compressed bytes."""
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 20)
+    names = [f"run-{i}" for i in range(60)]
+    rows = [record(i, i, "P2", "7") for i in range(10)]
+    runs, recs, landed = feed(spark, [(n, RUN_TS) for n in names], {n: rows for n in names})
+    checked = CheckedFeed(spark, SimpleNamespace(feed_runs=runs, feed_records=recs, landed_payloads=landed))
+    flagged = rule_flags(checked.measurements_by_run, dealt=True).withColumn("part", F.spark_partition_id())
+    places = flagged.groupBy("run_id", "part").count().collect()
+    assert sorted((r["run_id"], r["count"]) for r in places) == sorted((n, 10) for n in names)
+    assert len({r["part"] for r in places}) >= 12
+
+
+def test_entries_keep_their_place_in_the_record(spark):
+    extra = [("8", "temperature", "21.5"), ("9", "P1", "12"), ("10", "p2", "3")]
+    runs, recs, landed = feed(spark, [("r1", RUN_TS)], {"r1": [record(7, 1, "humidity", "40", extra_values=extra)]})
+    rows = normalize(payload_scan(runs, recs, landed)).select("measure_id", "value_pos", "pollutant_code", "value").collect()
+    assert [tuple(r) for r in rows] == [(9, 2, "P1", 12.0)]
