@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from airlake.schemas import FAILED_RUNS, LAKE_PARTITIONS, QUARANTINE, RECORD_FIELDS, SILVER, WAREHOUSE_TABLES
+from airlake.session import deal
 from airlake.sources.payloads import payload_order
 from airlake.sources.tables import _exists, move, read_parquet
 
@@ -62,9 +63,11 @@ class Lake:
 
     # Bronze.
 
-    def archive(self, scanned: DataFrame, runs: DataFrame, partitions: DataFrame) -> DataFrame:
+    def archive(
+        self, scanned: DataFrame, runs: DataFrame, partitions: DataFrame, n_records: int | None = None
+    ) -> DataFrame:
         """Write each run's snapshot and return run_id, run_date and n_records as read back."""
-        self.write_bronze(scanned, runs, partitions)
+        self.write_bronze(scanned, runs, partitions, n_records=n_records)
         return (
             self.read_bronze()
             .join(runs.select("run_id"), "run_id", "left_semi")
@@ -72,17 +75,22 @@ class Lake:
         )
 
     def write_bronze(
-        self, scanned: DataFrame, runs: DataFrame, partitions: DataFrame, compression: str = "gzip"
+        self, scanned: DataFrame, runs: DataFrame, partitions: DataFrame, compression: str = "gzip",
+        n_records: int | None = None,
     ) -> None:
         """Write each run's snapshot as one JSON array in payload order.
 
         ``runs`` are the runs to archive, including those without records (written as ``[]``).
         A run's records are gathered into its one file, so a file holds one snapshot, never more.
         Snapshots name every field in every record, so files are compressed to about a tenth.
+        ``n_records`` sizes the tasks; records are counted if it is not known.
         """
         order = F.struct(*[c.alias(f"o{i}") for i, c in enumerate(payload_order())])
         record = F.to_json(F.struct(*RECORD_FIELDS), {"ignoreNullFields": "false"})
-        per_run = scanned.select("run_id", order.alias("o"), record.alias("r")).groupBy("run_id").agg(
+        n_records = scanned.count() if n_records is None else n_records
+        # Dealt out before they are gathered: gathering makes nothing smaller, and Spark would sort the texts on disk for it.
+        dealt = deal(scanned.select("run_id", order.alias("o"), record.alias("r")), n_records, "run_id")
+        per_run = dealt.groupBy("run_id").agg(
             F.sort_array(F.collect_list(F.struct("o", "r"))).alias("items")
         )
         files = (
@@ -119,7 +127,7 @@ class Lake:
         folders = partitions.select(*LAKE_PARTITIONS)
         out = rows.join(folders, "run_id").select(*[f.name for f in schema.fields])
         is_new = not _exists(self.spark, path)
-        _dynamic_overwrite(out, LAKE_PARTITIONS).parquet(path)
+        _dynamic_overwrite(out, LAKE_PARTITIONS).option("compression", "zstd").parquet(path)
         if not is_new:
             self._set_aside(
                 folders.join(rows.select("run_id").distinct(), "run_id", "left_anti").select(
