@@ -132,3 +132,11 @@ def test_archives_fill_gaps_without_doubling(spark):
     facts = wh.read("fact_measurement")
     assert facts.select("measure_id").distinct().count() == 6 and facts.where("measure_id < 0").count() == 5
     assert {r.sensor_id for r in wh.read("dim_sensor").collect()} == {7, 8}
+
+
+def test_recovery_reads_its_runs_from_a_stored_table(spark):
+    """Working the list out may mean parsing every landed file, so it is done once and not in every step."""
+    runs = feed(spark, [("r1", dt.datetime(2026, 7, 7, 12))], {})[0]
+    stored = recovery.StoredFeed(spark, runs, None, None, "unused", QualityParams()).runs
+    assert stored.inputFiles()
+    assert stored.collect() == runs.collect()
