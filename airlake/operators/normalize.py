@@ -30,7 +30,10 @@ def explode_values(scanned: DataFrame) -> DataFrame:
 
 
 def typed_records(scanned: DataFrame) -> DataFrame:
-    """Records with a PM1, PM10 or PM2.5 entry: what their entries share is typed, the entries are as they came."""
+    """Records with a PM1, PM10 or PM2.5 entry: what their entries share is typed, the entries are as they came.
+
+    The run's clock is passed on if the records have it.
+    """
     placed = F.transform(
         "sensordatavalues",
         lambda entry, i: F.struct(
@@ -38,11 +41,7 @@ def typed_records(scanned: DataFrame) -> DataFrame:
         ),
     )
     return scanned.select(
-        "run_id",
-        "run_ts",
-        "file_id",
-        "shard",
-        "record_pos",
+        *[c for c in ("run_id", "run_ts", "file_id", "shard", "record_pos") if c in scanned.columns],
         parse_long(F.col("id")).alias("reading_id"),
         parse_long(F.col("sensor.id")).alias("sensor_id"),
         F.col("sensor.sensor_type.name").alias("sensor_type"),
@@ -58,19 +57,27 @@ def typed_records(scanned: DataFrame) -> DataFrame:
     ).where(F.size("entries") > 0)
 
 
-def measurements_of(records: DataFrame) -> DataFrame:
-    """One row for each entry of typed records, with Paris local date and hour."""
+def measurements_of(records: DataFrame, runs: DataFrame | None = None) -> DataFrame:
+    """One row for each entry of typed records, with Paris local date and hour.
+
+    With ``runs`` the records come without their run's clock. Those of listed runs take it from there, along
+    with every further column of the list.
+    """
     ts = F.col("ts_utc")
     entries = records.select("*", local_date(ts).alias("local_date"), local_hour(ts).alias("local_hour")).select(
         "*", F.explode("entries").alias("entry")
     )
+    further = []
+    if runs is not None:
+        entries = entries.join(runs, "run_id")
+        further = [c for c in runs.columns if c not in MEASUREMENT_COLUMNS]
     return entries.withColumns({
         "value_pos": F.col("entry.value_pos"),
         "measure_id": parse_long(F.col("entry.id")),
         "pollutant_code": F.col("entry.code"),
         "raw_value": F.col("entry.value"),
         "value": parse_double(F.col("entry.value")),
-    }).select(*MEASUREMENT_COLUMNS)
+    }).select(*MEASUREMENT_COLUMNS, *further)
 
 
 def normalize(scanned: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from airlake.config import RULES, QualityParams
 from airlake.functions.rounding import pct_half_up
-from airlake.schemas import MEASUREMENT_COLUMNS
+from airlake.schemas import LAKE_PARTITIONS, MEASUREMENT_COLUMNS
 
 FLAGS = (
     "rule_completeness",
@@ -188,9 +188,10 @@ def _any(checks: tuple[str, ...]) -> Column:
 
 
 def quality_split(tagged: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Valid rows without a reasons column, and rejected rows with it."""
-    valid = tagged.where(F.col("is_valid")).select(*MEASUREMENT_COLUMNS)
-    rejected = tagged.where(~F.col("is_valid")).select(*MEASUREMENT_COLUMNS, "reject_reasons")
+    """Valid rows without a reasons column, and rejected rows with it; both keep their lake folder if they name one."""
+    kept = [*MEASUREMENT_COLUMNS, *[c for c in LAKE_PARTITIONS if c in tagged.columns and c not in MEASUREMENT_COLUMNS]]
+    valid = tagged.where(F.col("is_valid")).select(*kept)
+    rejected = tagged.where(~F.col("is_valid")).select(*kept, "reject_reasons")
     return valid, rejected
 
 

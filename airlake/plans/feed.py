@@ -61,6 +61,11 @@ class CheckedFeed:
     def scanned(self) -> DataFrame:
         return payloads.payload_scan(self.inputs.feed_runs, self.inputs.feed_records, self.landed)
 
+    @cached_property
+    def records(self) -> DataFrame:
+        """All records, before any is matched with its run."""
+        return payloads.all_records(self.inputs.feed_records, self.landed)
+
     @cached_property
     def n_records(self) -> int:
         """Records of all runs, by which tasks are sized."""
@@ -73,8 +78,12 @@ class CheckedFeed:
 
     @cached_property
     def measurements_by_run(self) -> DataFrame:
-        """Measurements with all rows of a run in one partition; records are dealt out, as they are fewer."""
-        return measurements_of(deal(typed_records(self.scanned), self.n_records, "run_id"))
+        """Measurements with all rows of a run in one partition, and their lake folder.
+
+        Records are dealt out, as they are fewer, and only then matched with the list of runs.
+        """
+        folders = payloads.run_partition(self.runs, "run_ts").drop("run_date")
+        return measurements_of(deal(typed_records(self.records), self.n_records, "run_id"), folders)
 
     @cached_property
     def flags(self) -> DataFrame:

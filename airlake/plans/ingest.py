@@ -100,10 +100,10 @@ def ingest(
     prepare(spark)
     wh.create_missing()
     feed = CheckedFeed(spark, WarehouseInputs(runs, records, landed, wh), params)
-    scanned, parts = feed.scanned, payloads.run_partition(feed.runs)
+    parts = payloads.run_partition(feed.runs)
     together(
         spark,
-        lambda: lake.write_bronze(scanned, feed.runs, parts, n_records=feed.n_records),
+        lambda: lake.write_bronze(feed.records, feed.runs, parts, n_records=feed.n_records),
         lambda: lake.write_failures(payloads.failed_runs(runs, feed.landed), runs),
         lambda: feed.flags,
     )
@@ -277,7 +277,7 @@ def _lake_only(spark: SparkSession, root: str, name: str) -> tuple[CheckedFeed,
 def bronze_archive(spark: SparkSession, root: str) -> DataFrame:
     """Archive every sound run's snapshot; one row per archived run with its record count."""
     feed, parts, lake = _lake_only(spark, root, "bronze")
-    return lake.archive(feed.scanned, feed.runs, parts, feed.n_records)
+    return lake.archive(feed.records, feed.runs, parts, feed.n_records)
 
 
 SILVER_COLUMNS = [
@@ -397,7 +397,7 @@ def bronze_replay(spark: SparkSession, root: str) -> DataFrame:
     )
     lake = Lake(spark, os.path.join(new_output_dir(spark, "bronze-replay"), "lake"))
     parts = payloads.run_partition(feed.runs)
-    lake.write_bronze(feed.scanned, feed.runs, parts, n_records=feed.n_records)
+    lake.write_bronze(feed.records, feed.runs, parts, n_records=feed.n_records)
     lake.write_silver(feed.split[0], parts)
     lake.write_quarantine(feed.split[1], parts)
     checked = payloads.payload_validation(feed.landed)

@@ -131,13 +131,12 @@ def records_from_files(landed: DataFrame) -> DataFrame:
     )
 
 
-def payload_scan(runs: DataFrame, records: DataFrame, landed: DataFrame) -> DataFrame:
-    """Every record of every sound run, with the run's clock and its payload position.
+def all_records(records: DataFrame, landed: DataFrame) -> DataFrame:
+    """Records of parsed feed rows and of landed files with their payload position, those of unknown runs included.
 
-    Columns: run_id, run_ts, file_id, shard, record_pos, then the record's text leaves.
-    ``file_id`` and ``shard`` are NULL for parsed feed rows. Rows of unknown runs give nothing.
+    Whoever deals records out by run does so before the run list is joined: a list too long to be sent to
+    every task would otherwise have all records shuffled for the join, and then again.
     """
-    good = sound_runs(runs, landed).select("run_id", "run_ts")
     feed = records.select(
         "run_id",
         F.lit(None).cast("bigint").alias("file_id"),
@@ -145,9 +144,18 @@ def payload_scan(runs: DataFrame, records: DataFrame, landed: DataFrame) -> Data
         F.col("record_pos").cast("bigint").alias("record_pos"),
         *RECORD_FIELDS,
     )
-    files = records_from_files(landed)
+    return feed.unionByName(records_from_files(landed))
+
+
+def payload_scan(runs: DataFrame, records: DataFrame, landed: DataFrame) -> DataFrame:
+    """Every record of every sound run, with the run's clock and its payload position.
+
+    Columns: run_id, run_ts, file_id, shard, record_pos, then the record's text leaves.
+    ``file_id`` and ``shard`` are NULL for parsed feed rows. Rows of unknown runs give nothing.
+    """
+    good = sound_runs(runs, landed).select("run_id", "run_ts")
     return (
-        feed.unionByName(files)
+        all_records(records, landed)
         .join(good, "run_id")
         .select("run_id", "run_ts", "file_id", "shard", "record_pos", *RECORD_FIELDS)
     )
@@ -164,8 +172,11 @@ def payload_order(prefix: str = "") -> list[Column]:
     ]
 
 
-def run_partition(runs: DataFrame) -> DataFrame:
-    """Each run's archive date: its logical date, else the UTC date it started; and its parts."""
+def run_partition(runs: DataFrame, *carried: str) -> DataFrame:
+    """Each run's archive date: its logical date, else the UTC date it started; and its parts.
+
+    Columns of ``runs`` named in ``carried`` are passed on.
+    """
     run_date = F.coalesce(F.col("logical_date"), F.to_date("run_ts"))
     return runs.select(
         "run_id",
@@ -173,4 +184,5 @@ def run_partition(runs: DataFrame) -> DataFrame:
         F.date_format(run_date, "yyyy").alias("year"),
         F.date_format(run_date, "MM").alias("month"),
         F.date_format(run_date, "dd").alias("day"),
+        *carried,
     )

@@ -109,6 +109,20 @@ def test_tasks_hold_few_rows_however_well_they_compress(spark, monkeypatch):
     assert len({r["part"] for r in places}) >= 12
 
 
+def test_records_are_shuffled_once_however_long_the_list_of_runs(spark):
+    """A list too long to be sent to every task comes to the records, and names the lake folders as well."""
+    runs, recs, landed = feed(spark, [("r1", RUN_TS)], {"r1": [c for c, _ in CASES]})
+    checked = CheckedFeed(spark, SimpleNamespace(feed_runs=runs, feed_records=recs, landed_payloads=landed))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = rule_flags(checked.measurements_by_run, dealt=True)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert plan.count("Exchange hashpartitioning") == 2  # the records, and the runs
+    folders = {(r["year"], r["month"], r["day"]) for side in checked.split for r in side.collect()}
+    assert folders == {("2026", "07", "07")}
+
+
 def test_entries_keep_their_place_in_the_record(spark):
     extra = [("8", "temperature", "21.5"), ("9", "P1", "12"), ("10", "p2", "3")]
     runs, recs, landed = feed(spark, [("r1", RUN_TS)], {"r1": [record(7, 1, "humidity", "40", extra_values=extra)]})
