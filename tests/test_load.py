@@ -90,3 +90,16 @@ def test_fact_rows_values_round_half_up(spark):
     row = c.flagged_rows.select("value", "date_key", "pollutant_key", F.col("local_hour")).collect()[0]
     assert str(row["value"]) == "12.345679" and row["date_key"] == 20260707 and row["pollutant_key"] == 3
     assert row["local_hour"] == 13
+
+
+def test_tasks_that_look_for_first_offers_hold_few_rows(spark, monkeypatch):
+    """Fact rows compress well too; their load key is not shuffled, as it repeats other columns."""
+    monkeypatch.setattr(warehouse, "FACTS_PER_TASK", 20)
+    wh = _warehouse(spark)
+    rows = [record(i, i, "P2", "7") for i in range(1, 401)]
+    c = _checked(spark, [("r1", T1)], {"r1": rows}, wh)
+    offered = warehouse.fact_rows(c.offered, c.dim_sensor, c.dim_location)
+    flagged = warehouse.flag_new_facts(offered, wh.read("fact_measurement"), 400)
+    parts = flagged.withColumn("part", F.spark_partition_id()).where("is_new").groupBy("part").count().collect()
+    assert sum(r["count"] for r in parts) == 400 and len(parts) >= 15
+    assert flagged.columns == [*offered.columns, "is_new"]
