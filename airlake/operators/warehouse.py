@@ -184,6 +184,11 @@ def fact_rows(offered: DataFrame, dim_sensor: DataFrame, dim_location: DataFrame
 FACTS_PER_TASK = 100_000
 
 
+def unknown_ids(rows: DataFrame, history: DataFrame) -> DataFrame:
+    """Measure ids of the rows that history lacks: none if all of them have been loaded before."""
+    return rows.select("measure_id").distinct().join(history.select("measure_id"), "measure_id", "left_anti")
+
+
 def flag_new_facts(rows: DataFrame, history: DataFrame, n_rows: int | None = None) -> DataFrame:
     """Fact rows with ``is_new``: true on the first offer, in load order, of an id history lacks.
 

@@ -339,7 +339,8 @@ def silver_scan(spark: SparkSession, root: str, run_ids: list[str] | None = None
 def replay_check(spark: SparkSession, root: str) -> DataFrame:
     """Load every passed run, then load the same runs again from the written silver files.
 
-    The second load does not re-evaluate the rules: it offers the passed runs' silver rows.
+    The second load does not re-evaluate the rules: it offers the passed runs' silver rows. Ids that the
+    facts lack are looked for first. Only their rows need be compared and planned; all others are ignored.
     """
     prepare(spark)
     ws = Workspace.fresh(spark, root, "replay")
@@ -349,14 +350,15 @@ def replay_check(spark: SparkSession, root: str) -> DataFrame:
     gate = quality.quality_gate(first.report)
     silver = ws.lake.read_silver(passed).select(*SILVER_COLUMNS)
     plan_dir = ws.plan_dir("second")
+    facts = ws.wh.read("fact_measurement")
+    offered = warehouse.fact_rows(silver, ws.wh.read("dim_sensor"), ws.wh.read("dim_location"))
+    unknown = staged_once(spark, plan_dir, "unknown_ids", lambda: warehouse.unknown_ids(offered, facts))
     flagged = staged_once(
         spark, plan_dir, "fact_rows",
-        lambda: warehouse.flag_new_facts(
-            warehouse.fact_rows(silver, ws.wh.read("dim_sensor"), ws.wh.read("dim_location")),
-            ws.wh.read("fact_measurement"),
-        ),
+        lambda: warehouse.flag_new_facts(offered.join(unknown, "measure_id", "left_semi"), facts.limit(0)),
     )
-    second = warehouse.load_counts(flagged, gate)
+    ignored = offered.join(unknown, "measure_id", "left_anti").select("run_id", F.lit(False).alias("is_new"))
+    second = warehouse.load_counts(ignored.unionByName(flagged.select("run_id", "is_new")), gate)
     ws.wh.append("fact_measurement", _absent(warehouse.new_facts(flagged), ws.wh.read("fact_measurement"), "measure_id"))
     facts_second = ws.wh.read("fact_measurement").count()
     return (

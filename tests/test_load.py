@@ -103,3 +103,9 @@ def test_tasks_that_look_for_first_offers_hold_few_rows(spark, monkeypatch):
     parts = flagged.withColumn("part", F.spark_partition_id()).where("is_new").groupBy("part").count().collect()
     assert sum(r["count"] for r in parts) == 400 and len(parts) >= 15
     assert flagged.columns == [*offered.columns, "is_new"]
+
+
+def test_only_ids_that_history_lacks_are_unknown(spark):
+    wh = _warehouse(spark, facts=[(7, 20260707, 14, 1, 1, 2, Decimal(1), T1, "old")])
+    rows = spark.createDataFrame([(7,), (8,), (8,), (9,)], "measure_id bigint")
+    assert sorted(r[0] for r in warehouse.unknown_ids(rows, wh.read("fact_measurement")).collect()) == [8, 9]
